@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from salesmart.functions import (
     convert_to_eur,
@@ -77,6 +78,12 @@ IDENTICAL_ORDER_COLUMNS = ["sales_channel", "standard_name", "country", *AMOUNTS
 ORIGINAL_MONEY = "decimal(16,2)"
 WAREHOUSE_MONEY = "decimal(14,2)"
 
+WAREHOUSE_SCHEMA = StructType(
+    [StructField(c, StringType(), True) for c in ["sales_channel", "standard_name", "customer", "country"]]
+    + [StructField(c, DecimalType(14, 2), True) for c in AMOUNTS]
+    + [StructField("quantity", LongType(), True), StructField("shipping_day", StringType(), True)]
+)
+
 
 def _rules(tags: Iterable[str] | None) -> list[ChannelRule]:
     wanted = set(tags) if tags is not None else None
