@@ -131,14 +131,15 @@ def format_percent(value: ColumnLike, scale: int = 2) -> Column:
 
 
 def exact_ratio(numerator: ColumnLike, denominator: ColumnLike, precision: int = 22) -> Column:
-    """Decimal division keeping many places; NULL when the denominator is 0.
+    """Decimal division keeping many places; NULL when the denominator is 0 or NULL.
 
     Narrowing both sides first leaves Spark room for at least 15 fractional
-    digits, so a later half-up rounding sees the exact value.
+    digits, so a later half-up rounding sees the exact value. Each side is
+    referenced once, so a scalar-subquery denominator is evaluated once.
     """
     n = _col(numerator).cast(DecimalType(precision, 2))
     d = _col(denominator).cast(DecimalType(precision, 2))
-    return F.when(d == 0, F.lit(None)).otherwise(F.try_divide(n, d))
+    return F.try_divide(n, d)
 
 
 def percent_of(numerator: ColumnLike, denominator: ColumnLike) -> Column:

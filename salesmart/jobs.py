@@ -22,6 +22,7 @@ from salesmart.operators.lines import order_line_totals as line_value_per_sale
 from salesmart.plans import analytics, buyers, incidents, marts, quality, retail, staff
 from salesmart.plans import warehouse as W
 from salesmart.plans.refresh import refresh_warehouse_and_marts, store_warehouse
+from salesmart.session import checkpoint_root
 from salesmart.sources.sinks import overwrite_table, publish_view
 from salesmart.sources.tables import load_sales_sources, read_table
 
@@ -39,6 +40,12 @@ def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sales_warehouse(load_sales_sources(spark, data_dir))
 
 
+def _materialized_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse computed once and checkpointed, for marts that read it twice (groups and totals)."""
+    checkpoint_root(spark)
+    return _warehouse(spark, data_dir).checkpoint(eager=True)
+
+
 # ------------------------------------------------------------ warehouse build
 
 def original_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,27 +87,27 @@ def fx_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- marts
 
 def largest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(marts.largest_customers_display(_warehouse(spark, data_dir)), "largest_customers")
+    return publish_view(marts.largest_customers_display(_materialized_warehouse(spark, data_dir)), "largest_customers")
 
 
 def largest_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(marts.largest_markets_display(_warehouse(spark, data_dir)), "largest_markets")
+    return publish_view(marts.largest_markets_display(_materialized_warehouse(spark, data_dir)), "largest_markets")
 
 
 def order_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(marts.order_size_display(_warehouse(spark, data_dir)), "order_size")
+    return publish_view(marts.order_size_display(_materialized_warehouse(spark, data_dir)), "order_size")
 
 
 def largest_customers_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.largest_customers_by_identity(_warehouse(spark, data_dir))
+    return marts.largest_customers_by_identity(_materialized_warehouse(spark, data_dir))
 
 
 def largest_markets_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.largest_markets_numeric(_warehouse(spark, data_dir), MARKET_CHANNELS)
+    return marts.largest_markets_numeric(_materialized_warehouse(spark, data_dir), MARKET_CHANNELS)
 
 
 def order_size_contiguous(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.order_size_contiguous(_warehouse(spark, data_dir))
+    return marts.order_size_contiguous(_materialized_warehouse(spark, data_dir))
 
 
 def warehouse_and_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +173,8 @@ def convert_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header total in EUR at the filled-forward rate of its sale day."""
     orders = read_table(spark, data_dir, "shop_orders")
     rates = read_table(spark, data_dir, "fx_rates")
-    first = rates.agg(F.min("rate_date")).scalar()
     last_sale = orders.agg(F.max(F.to_date("sold_at"))).scalar()
-    filled = fill_rate_gaps(rates, first, F.greatest(last_sale, first))
+    filled = fill_rate_gaps(rates, None, last_sale)
     day_rates = F.broadcast(filled.select(F.col("date").alias("sales_date"), "rate"))
     joined = orders.withColumn("sales_date", F.to_date("sold_at")).join(day_rates, "sales_date", "left")
     return joined.select("id", "currency", "total", "rate",

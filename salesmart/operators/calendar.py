@@ -46,21 +46,23 @@ def shipping_calendar(spark: SparkSession, start: dt.date | str | Column = SALES
     return spine.select("sales_date", shipping_day_label("sales_date").alias("shipping_day"))
 
 
-def fill_rate_gaps(rates: DataFrame, start: dt.date | str = SALES_START,
-                   end: dt.date | str = RATES_END) -> DataFrame:
+def fill_rate_gaps(rates: DataFrame, start: dt.date | str | Column | None = SALES_START,
+                   end: dt.date | str | Column = RATES_END) -> DataFrame:
     """Give every date in [start, end] the latest observed rate on or before it.
 
-    The spine starts at the first observation so that a period starting after
-    it still finds its opening rate; dates before the first observation get no
-    row. The forward fill is one ordered window over at most one row per day.
+    Each observation is valid from its own date until the day before the next
+    observation (the last one until `end`); exploding those intervals gives
+    one row per day. Dates before the first observation get no row, and an
+    observation before `start` still supplies the opening rate; with
+    `start=None` the series begins at the first observation. The `lead`
+    window runs over the observations, at most one row per day.
     """
-    spark = rates.sparkSession
-    observed = rates.select(F.col("rate_date").alias("date"), "rate")
-    first = observed.agg(F.min("date")).scalar()
-    spine = date_spine(spark, first, _date(end), "date")
-    filled = spine.join(observed, "date", "left").withColumn(
-        "rate",
-        F.last("rate", ignorenulls=True).over(
-            Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    return filled.where(F.col("date") >= _date(start)).where(F.col("rate").isNotNull()).select("date", "rate")
+    lo = F.col("rate_date") if start is None else _date(start)
+    hi = _date(end)
+    nxt = F.lead("rate_date").over(Window.orderBy("rate_date"))
+    spans = rates.select("rate_date", "rate", F.date_sub(nxt, 1).alias("_until"))
+    first = F.greatest(F.col("rate_date"), lo)
+    last = F.least(F.coalesce(F.col("_until"), hi), hi)
+    days = F.when(last >= first, F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).otherwise(
+        F.array().cast("array<date>"))
+    return spans.select(F.explode(days).alias("date"), "rate")

@@ -38,12 +38,11 @@ def mart_rows(dw: DataFrame, channels: Iterable[str] | None = None) -> DataFrame
 
 
 def _totals(rows: DataFrame) -> dict[str, Column]:
-    """Scalar subqueries for warehouse-wide net, items and order count."""
-    return {
-        "net": rows.agg(F.sum("net")).scalar(),
-        "items": rows.agg(F.sum("quantity")).scalar(),
-        "orders": rows.agg(F.count(F.lit(1))).scalar(),
-    }
+    """Warehouse-wide net, items and order count from one scalar subquery, evaluated once."""
+    t = rows.agg(F.struct(
+        F.sum("net").alias("net"), F.sum("quantity").alias("items"), F.count(F.lit(1)).alias("orders"),
+    )).scalar()
+    return {"net": t.getField("net"), "items": t.getField("items"), "orders": t.getField("orders")}
 
 
 def _measures() -> list[Column]:
@@ -58,7 +57,8 @@ def _measures() -> list[Column]:
 
 
 def _double_ratio(n: Column, d: Column) -> Column:
-    return F.when(d == 0, F.lit(None)).otherwise(n.cast("double") / d.cast("double"))
+    """n / d as a double; NULL when d is 0 or NULL."""
+    return F.try_divide(n.cast("double"), d.cast("double"))
 
 
 # ---------------------------------------------------------------- customers

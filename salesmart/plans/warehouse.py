@@ -75,6 +75,8 @@ ORIGINAL_COLUMNS = ["sales_channel", "sale_id", "standard_name", "country", *AMO
 IDENTICAL_ORDER_COLUMNS = ["sales_channel", "standard_name", "country", *AMOUNTS, "quantity", "currency",
                            "rate", "shipping_day"]
 
+GROUP_COLUMNS = ["sales_channel", "shipping_day", "standard_name", "country", *AMOUNTS, "quantity"]
+
 ORIGINAL_MONEY = "decimal(16,2)"
 WAREHOUSE_MONEY = "decimal(14,2)"
 
@@ -163,12 +165,12 @@ def original_orders(src: SalesSources, rates: DataFrame | None = None, tags: Ite
                       "quantity", "currency", "rate", "sales_date")
 
 
-def real_orders(originals: DataFrame, customers: DataFrame, collapse_identical: bool = True) -> DataFrame:
-    """Regroup original orders into real orders per channel, shipping day and customer.
+def real_order_groups(originals: DataFrame, collapse_identical: bool = True) -> DataFrame:
+    """Original orders regrouped per channel, shipping day and customer key, in EUR, before naming.
 
     Identical original orders (same buyer, amounts, currency, rate and
     shipping day) count once unless `collapse_identical` is False. Amounts
-    are converted to EUR per order, summed, and rounded once to cents.
+    are converted to EUR per order and summed; rounding happens once, later.
     """
     df = originals.withColumn("shipping_day", shipping_day_label("sales_date"))
     df = df.select(*IDENTICAL_ORDER_COLUMNS)
@@ -178,12 +180,16 @@ def real_orders(originals: DataFrame, customers: DataFrame, collapse_identical:
         "sales_channel", "shipping_day", "standard_name", "country", "quantity",
         *[convert_to_eur(c, "currency", "rate").alias(c) for c in AMOUNTS],
     )
-    grouped = converted.groupBy("sales_channel", "shipping_day", "standard_name").agg(
+    return converted.groupBy("sales_channel", "shipping_day", "standard_name").agg(
         F.min("country").alias("country"),
         *[F.sum(c).alias(c) for c in AMOUNTS],
         F.sum("quantity").cast("long").alias("quantity"),
     )
-    return _finish(grouped, customers)
+
+
+def real_orders(originals: DataFrame, customers: DataFrame, collapse_identical: bool = True) -> DataFrame:
+    """Real orders of the header channels, named from the customer dimension and rounded to cents."""
+    return _finish(real_order_groups(originals, collapse_identical), customers)
 
 
 def _finish(grouped: DataFrame, customers: DataFrame) -> DataFrame:
@@ -196,10 +202,9 @@ def _finish(grouped: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def dc_real_orders(dc_lines: DataFrame, customers: DataFrame, start: dt.date = WINDOW_START,
-                   end: dt.date = WINDOW_END, net_floor: float = NET_FLOOR,
-                   fee_threshold: float = DC_FEE_THRESHOLD) -> DataFrame:
-    """Real orders of the line-only channel, with an estimated postage fee.
+def dc_order_groups(dc_lines: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
+                    net_floor: float = NET_FLOOR, fee_threshold: float = DC_FEE_THRESHOLD) -> DataFrame:
+    """Line-channel real orders before naming: one row per shipping day and key, with the fee estimate.
 
     Copies sent twice count once (rows equal in `line_id` are copies, so the
     dedup shuffles on that key alone). Amounts are taken as EUR.
@@ -213,12 +218,18 @@ def dc_real_orders(dc_lines: DataFrame, customers: DataFrame, start: dt.date = W
     ).where(F.col("base_total") > net_floor)
     base = F.col("base_total").cast(WAREHOUSE_MONEY)
     fee = tiered_postage(base, fee_threshold).cast(WAREHOUSE_MONEY)
-    orders = grouped.select(
+    return grouped.select(
         F.lit(LINE_CHANNEL).alias("sales_channel"), "shipping_day", "standard_name", "country",
         (base + fee).alias("total"), base.alias("base_total"), fee.alias("postage_and_tax"),
         F.lit(0).cast(WAREHOUSE_MONEY).alias("correction"), "quantity",
     )
-    return _finish(orders, customers)
+
+
+def dc_real_orders(dc_lines: DataFrame, customers: DataFrame, start: dt.date = WINDOW_START,
+                   end: dt.date = WINDOW_END, net_floor: float = NET_FLOOR,
+                   fee_threshold: float = DC_FEE_THRESHOLD) -> DataFrame:
+    """Real orders of the line-only channel, with an estimated postage fee."""
+    return _finish(dc_order_groups(dc_lines, start, end, net_floor, fee_threshold), customers)
 
 
 def build_customers(src: SalesSources) -> DataFrame:
@@ -255,16 +266,19 @@ def channel_real_orders(src: SalesSources, channel: str, customers: DataFrame |
 
 def sales_warehouse(src: SalesSources, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
                     channels: Iterable[str] = ALL_CHANNELS) -> DataFrame:
-    """Real orders of all channels as one plan, with one customer dimension shared by all."""
+    """Real orders of all channels as one plan.
+
+    The header and line-channel groups are appended first and named with one
+    join to the customer dimension, so the dimension is built and joined once.
+    """
     channels = list(channels)
-    customers = build_customers(src)
     parts = []
     header_tags = [c for c in channels if c != LINE_CHANNEL]
     if header_tags:
-        parts.append(header_real_orders(src, header_tags, customers, start=start, end=end))
+        parts.append(real_order_groups(original_orders(src, None, header_tags, start, end)))
     if LINE_CHANNEL in channels:
-        parts.append(dc_real_orders(src.dc_lines, customers, start, end))
-    out = parts[0]
+        parts.append(dc_order_groups(src.dc_lines, start, end))
+    groups = parts[0].select(*GROUP_COLUMNS)
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*WAREHOUSE_COLUMNS)
+        groups = groups.unionByName(part.select(*GROUP_COLUMNS))
+    return _finish(groups, build_customers(src)).select(*WAREHOUSE_COLUMNS)
