@@ -16,6 +16,7 @@ from salesmart.functions.columns import (
     percent_of,
     round_half_up,
     shipping_day_label,
+    shipping_day_start,
     size_bucket,
     speed_category,
     split_residual,
@@ -39,6 +40,7 @@ __all__ = [
     "percent_of",
     "round_half_up",
     "shipping_day_label",
+    "shipping_day_start",
     "size_bucket",
     "speed_category",
     "split_residual",

@@ -40,6 +40,17 @@ def shipping_day_label(date_col: ColumnLike) -> Column:
     )
 
 
+def shipping_day_start(label: ColumnLike) -> Column:
+    """First date of a half-week label: the Monday (`day_1`) or Friday (`day_2`) of its ISO week."""
+    parts = F.split(_col(label), "-")
+    year = parts.getItem(0).cast("int")
+    week = F.substring(parts.getItem(1), 2, 2).cast("int")
+    jan4 = F.make_date(year, F.lit(1), F.lit(4))
+    week1_monday = F.date_sub(jan4, F.weekday(jan4))
+    offset = (week - 1) * 7 + F.when(parts.getItem(2) == "day_2", 4).otherwise(0)
+    return F.date_add(week1_monday, offset)
+
+
 def display_name(name: ColumnLike, first: ColumnLike, last: ColumnLike) -> Column:
     """A buyer's full name: the one-field name, else first and last joined."""
     return F.coalesce(_col(name), F.concat_ws(" ", _col(first), _col(last)))

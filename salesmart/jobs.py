@@ -340,6 +340,14 @@ def channel_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.channel_overlap_pairs(_warehouse(spark, data_dir))
 
 
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeat_purchase_gaps(_warehouse(spark, data_dir))
+
+
+def monthly_buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_buyer_cohorts(_warehouse(spark, data_dir))
+
+
 # ---------------------------------------------------------- buyer identities
 
 def cross_channel_buyer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,49 @@ FROM dc_lines GROUP BY 1"""
 APPROX_BUYERS_BY_COUNTRY_SQL = """SELECT lower(country) AS country_key, count(DISTINCT standard_name) AS buyers_est
 FROM (SELECT standard_name, country FROM shop_addresses UNION ALL SELECT standard_name, country FROM dc_lines)
 WHERE standard_name IS NOT NULL GROUP BY 1"""
+
+
+def shipping_day_start_sql(label: str) -> str:
+    """SQL text for the first date of a half-week label (Monday or Friday of its ISO week)."""
+    year = f"CAST(split_part({label}, '-', 1) AS INTEGER)"
+    week = f"CAST(substr(split_part({label}, '-', 2), 2, 2) AS INTEGER)"
+    jan4 = f"make_date({year}, 1, 4)"
+    half = f"CASE WHEN split_part({label}, '-', 3) = 'day_2' THEN 4 ELSE 0 END"
+    return f"CAST({jan4} + CAST(({week} - 1) * 7 + {half} + 1 - isodow({jan4}) AS INTEGER) AS DATE)"
+
+
+_START = shipping_day_start_sql("shipping_day")
+
+REPEAT_PURCHASE_GAPS_SQL = f"""WITH {WAREHOUSE_CTES},
+visits AS (
+  SELECT DISTINCT sales_channel, standard_name, {_START} AS start FROM dw WHERE standard_name IS NOT NULL
+  UNION
+  SELECT DISTINCT 'ALL' AS sales_channel, standard_name, {_START} AS start FROM dw WHERE standard_name IS NOT NULL),
+steps AS (
+  SELECT sales_channel, standard_name,
+    date_diff('day', lag(start) OVER (PARTITION BY sales_channel, standard_name ORDER BY start), start) AS gap_days
+  FROM visits),
+gaps AS (SELECT * FROM steps WHERE gap_days IS NOT NULL),
+ranked AS (
+  SELECT sales_channel, gap_days, cume_dist() OVER (PARTITION BY sales_channel ORDER BY gap_days) AS cd FROM gaps),
+q AS (
+  SELECT sales_channel, min(CASE WHEN cd >= 0.5 THEN gap_days END) AS median_gap_days,
+    min(CASE WHEN cd >= 0.9 THEN gap_days END) AS p90_gap_days
+  FROM ranked GROUP BY sales_channel)
+SELECT g.sales_channel, count(DISTINCT g.standard_name) AS repeat_buyers, count(*) AS gaps,
+  avg(CAST(g.gap_days AS DOUBLE)) AS mean_gap_days, CAST(any_value(q.median_gap_days) AS INTEGER) AS median_gap_days,
+  CAST(any_value(q.p90_gap_days) AS INTEGER) AS p90_gap_days
+FROM gaps g JOIN q USING (sales_channel) GROUP BY g.sales_channel"""
+
+MONTHLY_BUYER_COHORTS_SQL = f"""WITH {WAREHOUSE_CTES},
+r AS (
+  SELECT standard_name, CAST(date_trunc('month', {_START}) AS DATE) AS month, base_total + correction AS net
+  FROM dw WHERE standard_name IS NOT NULL),
+firsts AS (SELECT standard_name, min(month) AS cohort_month FROM r GROUP BY standard_name),
+sizes AS (SELECT cohort_month, count(*) AS cohort_buyers FROM firsts GROUP BY cohort_month),
+act AS (
+  SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, r.month) AS INTEGER) AS months_since,
+    count(DISTINCT r.standard_name) AS active_buyers, count(*) AS orders, CAST(sum(r.net) AS DECIMAL(24,2)) AS total_net
+  FROM r JOIN firsts f USING (standard_name) GROUP BY 1, 2)
+SELECT a.cohort_month, a.months_since, s.cohort_buyers, a.active_buyers, a.orders, a.total_net
+FROM act a JOIN sizes s USING (cohort_month)"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from salesmart import functions as S
 
 
@@ -97,3 +99,14 @@ def test_non_blank(spark):
 def test_whole_amount(spark):
     df = spark.createDataFrame([(D("25.00"),), (D("2.99"),), (None,)], "p decimal(14,2)")
     assert [r.k for r in df.select(S.is_whole_amount("p").alias("k")).collect()] == [True, False, None]
+
+
+def test_shipping_day_start_round_trips_every_date(spark):
+    days = spark.range(1).select(F.explode(F.sequence(F.lit("2019-06-01").cast("date"),
+                                                      F.lit("2022-02-28").cast("date"))).alias("d"))
+    lab = S.shipping_day_label("d")
+    start = S.shipping_day_start(lab)
+    bad = days.select("d", lab.alias("lab"), start.alias("s")).where(
+        (S.shipping_day_label("s") != F.col("lab")) | (F.col("s") > F.col("d"))
+        | (F.datediff("d", "s") > 3) | ~F.weekday("s").isin(0, 4))
+    assert bad.count() == 0

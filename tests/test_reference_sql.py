@@ -68,6 +68,8 @@ CASES = {
     "top_customers_per_country": (jobs.top_customers_per_country, analytics_sql.TOP_CUSTOMERS_PER_COUNTRY_SQL),
     "postage_share_by_country": (jobs.postage_share_by_country, analytics_sql.POSTAGE_SHARE_BY_COUNTRY_SQL),
     "channel_overlap_pairs": (jobs.channel_overlap_pairs, analytics_sql.CHANNEL_OVERLAP_PAIRS_SQL),
+    "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, analytics_sql.REPEAT_PURCHASE_GAPS_SQL),
+    "monthly_buyer_cohorts": (jobs.monthly_buyer_cohorts, analytics_sql.MONTHLY_BUYER_COHORTS_SQL),
 }
 
 ODD_CASES = [
@@ -76,7 +78,7 @@ ODD_CASES = [
     "late_arrival_report", "missing_rate_days", "identity_key_audit", "order_line_totals", "lot_orders_excluded",
     "split_residual", "convert_order_totals", "staff_key_violations", "staff_validated_write",
     "top_phase_avg_cost", "rarest_flight_phase", "incident_phase_profile", "buy_it_now_merges",
-    "top_customers_per_country",
+    "top_customers_per_country", "repeat_purchase_gaps", "monthly_buyer_cohorts",
 ]
 
 
