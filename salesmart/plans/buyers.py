@@ -70,7 +70,9 @@ def fuzzy_buyer_groups(addresses: DataFrame, dc_lines: DataFrame, min_length: in
     """Groups of keys whose names or ZIPs differ by a typo, beyond exact identity keys.
 
     Two values within one edit (insertion, deletion or substitution) share a
-    one-deletion variant, so blocking on (ZIP, name variant) links names with
+    one-deletion variant, as do values differing by one adjacent swap; the
+    link is exactly "equal after deleting at most one character from each".
+    Blocking on (ZIP, name variant) links names with
     a typo at the same ZIP, and (name, ZIP variant) links ZIP typos for the
     same name. Values shorter than `min_length` are not varied. Only keys in
     groups of two or more are returned.
