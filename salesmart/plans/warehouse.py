@@ -75,6 +75,9 @@ ORIGINAL_COLUMNS = ["sales_channel", "sale_id", "standard_name", "country", *AMO
 IDENTICAL_ORDER_COLUMNS = ["sales_channel", "standard_name", "country", *AMOUNTS, "quantity", "currency",
                            "rate", "shipping_day"]
 
+# Header columns the warehouse reads; the fetch time is left at the scan.
+PRICED_HEADER_COLUMNS = ["id", "channel", "sale_id", "shipping_address_id", "sold_at", "total", "postage", "currency"]
+
 GROUP_COLUMNS = ["sales_channel", "shipping_day", "standard_name", "country", *AMOUNTS, "quantity"]
 
 ORIGINAL_MONEY = "decimal(16,2)"
@@ -114,7 +117,7 @@ def priced_headers(src: SalesSources, tags: Iterable[str] | None = None,
     rules = _rules(tags)
     tag_list = [r.tag for r in rules]
     lot_tags = [r.tag for r in rules if r.lot_filter]
-    headers = first_headers(src.orders.where(F.col("channel").isin(tag_list)))
+    headers = first_headers(src.orders.where(F.col("channel").isin(tag_list)).select(*PRICED_HEADER_COLUMNS))
     headers = headers.withColumn("sales_date", F.to_date("sold_at")).where(
         _in_window(F.col("sales_date"), start, end))
     totals = line_totals(src.lines.where(F.col("channel").isin(tag_list)))
