@@ -170,15 +170,23 @@ def split_residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every header total in EUR at the filled-forward rate of its sale day."""
+    """Every header total in EUR at the filled-forward rate of its sale day.
+
+    The filled series runs from the first to the last observation (one row
+    per day, broadcast); a sale day after the last observation takes that
+    observation's rate. The bounds come from the rate table alone, so the
+    headers are scanned once.
+    """
     orders = read_table(spark, data_dir, "shop_orders")
     rates = read_table(spark, data_dir, "fx_rates")
-    last_sale = orders.agg(F.max(F.to_date("sold_at"))).scalar()
-    filled = fill_rate_gaps(rates, None, last_sale)
-    day_rates = F.broadcast(filled.select(F.col("date").alias("sales_date"), "rate"))
+    last = rates.agg(F.max(F.struct("rate_date", "rate"))).scalar()
+    last_date, last_rate = last.getField("rate_date"), last.getField("rate")
+    filled = fill_rate_gaps(rates, None, last_date)
+    day_rates = F.broadcast(filled.select(F.col("date").alias("sales_date"), F.col("rate").alias("day_rate")))
     joined = orders.withColumn("sales_date", F.to_date("sold_at")).join(day_rates, "sales_date", "left")
-    return joined.select("id", "currency", "total", "rate",
-                         convert_to_eur("total", "currency", "rate").cast("double").alias("total_eur"))
+    rate = F.coalesce(F.col("day_rate"), F.when(F.col("sales_date") > last_date, last_rate))
+    return joined.withColumn("rate", rate).select(
+        "id", "currency", "total", "rate", convert_to_eur("total", "currency", "rate").cast("double").alias("total_eur"))
 
 
 def missing_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,22 +62,26 @@ def late_arrival_report(orders: DataFrame, threshold_days: int = 30) -> DataFram
 
     The exact median comes from a histogram of whole-day delays per channel
     (one row per distinct delay) and a running count over it, so no channel's
-    rows are sorted or gathered in one task.
+    rows are sorted or gathered in one task. Both windows share the channel
+    partitioning, so the histogram is shuffled once.
     """
     delays = orders.select("channel", whole_days_between("sold_at", "fetched_at").alias("delay"))
     hist = delays.groupBy("channel", "delay").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("channel").orderBy(F.col("delay").asc_nulls_last())
-    running = hist.withColumn("upto", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_channel = hist.groupBy("channel").agg(
+    channel = Window.partitionBy("channel")
+    ordered = channel.orderBy(F.col("delay").asc_nulls_last()).rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    running = hist.select(
+        "channel", "delay", "n",
+        F.sum("n").over(ordered).alias("upto"),
+        F.sum(F.when(F.col("delay").isNotNull(), F.col("n")).otherwise(0)).over(channel).alias("known"),
+    )
+    at_median = F.col("delay").isNotNull() & (F.col("upto") >= F.floor((F.col("known") + 1) / 2))
+    out = running.groupBy("channel").agg(
         F.sum("n").alias("headers"),
         F.sum(F.when(F.col("delay") > threshold_days, F.col("n")).otherwise(0)).alias("late"),
         F.max("delay").alias("max_delay_days"),
-        F.sum(F.when(F.col("delay").isNotNull(), F.col("n")).otherwise(0)).alias("_known"),
+        F.min(F.when(at_median, F.col("delay"))).alias("median_delay_days"),
     )
-    median = running.join(per_channel.select("channel", "_known"), "channel").where(
-        F.col("delay").isNotNull() & (F.col("upto") >= F.floor((F.col("_known") + 1) / 2))
-    ).groupBy("channel").agg(F.min("delay").alias("median_delay_days"))
-    out = per_channel.join(median, "channel", "left")
     return out.select("channel", F.col("headers").cast("long").alias("headers"), F.col("late").cast("long").alias("late"),
                       F.col("max_delay_days").cast("long").alias("max_delay_days"),
                       F.col("median_delay_days").cast("long").alias("median_delay_days"))
