@@ -3,7 +3,8 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): each round is a
 few joins and aggregations by node, converges in O(log^2 n) rounds, and ends
-with every component as a star around its smallest node. Each round's edges
+with every component as a star around its smallest node; the loop stops as
+soon as the edges have that shape. Each round's edges
 are checkpointed to the shared checkpoint folder, which cuts the lineage and
 lets a lost executor recompute only the current round.
 """
@@ -41,6 +42,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(out)
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when each node has at most one smaller neighbour and no smaller neighbour has one of its own.
+
+    Normalized edges (u > v) then form stars around each component's smallest
+    node. That is the fixed point of the large-star / small-star rounds, so the
+    components are final; checking it needs no extra round.
+    """
+    forked = edges.groupBy("u").agg(F.count(F.lit(1)).alias("links")).where(F.col("links") > 1)
+    if forked.limit(1).count() > 0:
+        return False
+    chained = edges.select(F.col("v").alias("u")).join(edges.select("u"), "u", "left_semi")
+    return chained.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) where component is the smallest node of the node's component.
 
@@ -49,14 +64,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     """
     checkpoint_root(edges.sparkSession)
     current = _normalized(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.subtract(current).limit(1).count() + current.subtract(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        rounds += 1
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("node")).distinct().join(labels, "node", "left_anti").select(
         "node", F.col("node").alias("component"))

@@ -74,6 +74,17 @@ def test_connected_components_match_union_find(spark):
     assert _partition(got, "node", "component") == uf.groups()
 
 
+def test_connected_components_stop_only_at_stars(spark):
+    edges = [
+        (13, 11), (13, 12),        # a fork: 13 has two smaller neighbours, so 11 and 12 join
+        (22, 21), (23, 22),        # a chain: 22's smaller neighbour has one of its own
+        (32, 31), (33, 31),        # already a star around 31
+        (41, 40), (40, 41),        # the same edge both ways
+    ]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert got == {11: 11, 12: 11, 13: 11, 21: 21, 22: 21, 23: 21, 31: 31, 32: 31, 33: 31, 40: 40, 41: 40}
+
+
 def _letters(s):
     return regex.sub(r"[^\p{L}]", "", s.lower())
 
