@@ -1,7 +1,7 @@
 """Each job against the DuckDB SQL that states its result, over the shared test tables.
 
-The smallest scale runs every job; the table copy with NULLs, repeated rows
-and repeated keys runs the warehouse, its steps and the feed reports.
+Every job runs at the smallest scale and over the table copy with NULLs,
+repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -72,14 +72,8 @@ CASES = {
     "monthly_buyer_cohorts": (jobs.monthly_buyer_cohorts, analytics_sql.MONTHLY_BUYER_COHORTS_SQL),
 }
 
-ODD_CASES = [
-    "original_orders", "sales_warehouse", "customer_dimension", "refund_orders_dropped", "largest_customers",
-    "largest_markets", "order_size", "dedup_order_headers", "duplicate_sale_headers", "currency_anomalies",
-    "late_arrival_report", "missing_rate_days", "identity_key_audit", "order_line_totals", "lot_orders_excluded",
-    "split_residual", "convert_order_totals", "staff_key_violations", "staff_validated_write",
-    "top_phase_avg_cost", "rarest_flight_phase", "incident_phase_profile", "buy_it_now_merges",
-    "top_customers_per_country", "repeat_purchase_gaps", "monthly_buyer_cohorts",
-]
+# Every job also runs over the table copy with NULLs, repeated rows and repeated keys.
+ODD_CASES = sorted(CASES)
 
 
 @pytest.fixture(scope="module")
