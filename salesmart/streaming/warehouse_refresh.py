@@ -113,7 +113,17 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
         .select(*[f.name for f in DC_LINES.fields]),
         rates=static.rates,
     )
-    customers = customer_dimension(static.addresses, dc)
+    # A key's display name depends only on that key's rows, so the dimension is
+    # built for the keys the rebuilt slices can hold, not for every buyer. It is
+    # checkpointed (one row per key) so that the slice rebuild below plans
+    # without it: inlined, it shares shuffles with the rebuild that were reused
+    # wrongly and doubled rows.
+    address_keys = static.addresses.select(F.col("address_id").alias("shipping_address_id"), "standard_name")
+    keys = src.orders.select("shipping_address_id").join(address_keys, "shipping_address_id").select(
+        "standard_name").unionByName(src.dc_lines.select("standard_name")).where(
+        F.col("standard_name").isNotNull()).distinct()
+    customers = customer_dimension(static.addresses.join(keys, "standard_name", "left_semi"),
+                                   dc.join(keys, "standard_name", "left_semi")).checkpoint(eager=True)
     header_tags = [r.tag for r in W.HEADER_CHANNELS]
     fresh = W.real_orders(W.original_orders(src, tags=header_tags), customers).unionByName(
         W.dc_real_orders(src.dc_lines, customers)).join(slices, SLICE, "left_semi")
