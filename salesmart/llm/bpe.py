@@ -28,7 +28,8 @@ from salesmart.llm.tables import read_corpus
 
 LEAF_CHARS = 4096
 WINDOW_CHARS = 64
-REMEMBERED_WORDS = 500_000
+SLICE_CHARS = 1_000_000
+REMEMBERED_WORDS = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _WORD = re.compile("[^ \t-\r]+")
@@ -140,7 +141,21 @@ class TreeEncoder:
         return left
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        """(token ids as little-endian unsigned 32-bit integers, decoded text) of each text."""
+        """(token ids as little-endian unsigned 32-bit integers, decoded text) of each text.
+
+        Works on about a million characters at a time, since words take far more memory than text.
+        """
+        done, first = [], 0
+        while first < len(texts):
+            last, held = first, 0
+            while last < len(texts) and held < SLICE_CHARS:
+                held += len(texts[last])
+                last += 1
+            done += self._encode_slice(texts[first:last])
+            first = last
+        return done
+
+    def _encode_slice(self, texts: list[str]) -> list[tuple[bytes, str]]:
         trees = [self._tree(text) for text in texts]
         self._learn({r for runs in trees for r in runs if r.__class__ is str and r not in self.known})
         done = []
