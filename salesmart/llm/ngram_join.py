@@ -40,6 +40,8 @@ BLOCK = 256
 
 _STEPS = np.random.default_rng(11).integers(1, 2**62, SKETCH, dtype=np.int64).astype(U64) * U64(2) + U64(1)
 
+_STARTS = mix(np.arange(RUNS, dtype=U64), 17)
+
 
 def _shingle_sets(texts: list[bytes | None]) -> Iterator[np.ndarray]:
     """The distinct shingles of each text; a text of one to four words is a shingle of its own."""
@@ -48,14 +50,21 @@ def _shingle_sets(texts: list[bytes | None]) -> Iterator[np.ndarray]:
             yield np.unique(phrases(words.hashes[a:b], min(SHINGLE_WORDS, max(b - a, 1))))
 
 
-def _path(shingles: np.ndarray, run: int) -> list[int]:
-    """The run's path through a set: at every step the shingle that comes first in an order that the path so far sets."""
-    path, at = [], (run * 0x9E3779B97F4A7C15 + 1) % 2**64
+def _least(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each factor the smallest product with a shingle: a random choice that similar sets share."""
+    low = np.full(len(factors), 2**64 - 1, dtype=U64)
+    for first in range(0, len(shingles), 4096):
+        low = np.minimum(low, (shingles[first:first + 4096] * factors[:, None]).min(axis=1))
+    return low
+
+
+def _paths(shingles: np.ndarray) -> np.ndarray:
+    """Each run's path through a set: at every step the shingle that comes first in an order that the path so far sets."""
+    at, steps = _STARTS, []
     for _ in range(DEPTH):
-        chosen = int((shingles * U64(at | 1)).min())
-        at = int(mix(np.array([chosen ^ at], dtype=U64))[0])
-        path.append(at)
-    return path
+        at = mix(_least(shingles, at | U64(1)) ^ at)
+        steps.append(at)
+    return np.stack(steps, axis=1)
 
 
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,27 +73,25 @@ def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text_hash, shingles in zip(batch["doc_id"], batch["text_hash"], _shingle_sets(batch["body"].tolist())):
             if len(shingles):
                 node = int((mix(shingles, 1).sum() ^ U64(len(shingles))).view(np.int64))
-                paths = np.array([_path(shingles, run) for run in range(RUNS)], dtype=U64).view(np.int64)
-                sketch = np.array([((shingles * s).min() >> U64(20)) & U64(255) for s in _STEPS], dtype=np.uint8)
-                rows.append((doc_id, text_hash, node, paths.tolist(), sketch.tobytes()))
+                sketch = (_least(shingles, _STEPS) >> U64(20)).astype(np.uint8)
+                rows.append((doc_id, text_hash, node, _paths(shingles).view(np.int64).tolist(), sketch.tobytes()))
         yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "node", "paths", "sketch"]).astype({"doc_id": "Int64"})
 
 
 def _by_key(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Whole groups of rows that arrive sorted by `key`."""
-    held: list[pd.DataFrame] = []
+    """Whole groups of two or more rows that arrive sorted by `key`."""
+    held = None
     for batch in batches:
         if not len(batch):
             continue
-        cuts = np.flatnonzero(batch[key].to_numpy()[1:] != batch[key].to_numpy()[:-1]) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-            part = batch.iloc[a:b]
-            if held and held[0][key].iloc[0] != part[key].iloc[0]:
-                yield pd.concat(held) if len(held) > 1 else held[0]
-                held = []
-            held.append(part)
-    if held:
-        yield pd.concat(held) if len(held) > 1 else held[0]
+        rows = batch if held is None else pd.concat([held, batch])
+        keys = rows[key].to_numpy()
+        borders = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+        for i in np.flatnonzero(np.diff(borders) > 1):
+            yield rows.iloc[borders[i]:borders[i + 1]]
+        held = rows.iloc[borders[-1]:]
+    if held is not None and len(held) > 1:
+        yield held
 
 
 def _tree(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -107,13 +114,10 @@ def _bucket_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between the texts of each bucket whose sketches are alike."""
     links: list[tuple[int, int]] = []
     for group in _by_key(batches, "bucket"):
-        if len(group) > 1:
-            nodes = group["node"].to_numpy()
-            sketches = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(-1, SKETCH)
-            alike = np.zeros((len(nodes), len(nodes)), dtype=np.int16)
-            for column in sketches.T:
-                alike += column[:, None] == column
-            links += [(int(nodes[a]), int(nodes[b])) for a, b in _tree(alike >= SKETCH_SHARE * SKETCH)]
+        nodes = group["node"].to_numpy()
+        sketches = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(-1, SKETCH)
+        alike = (sketches[:, None] == sketches).sum(axis=2)
+        links += [(int(nodes[a]), int(nodes[b])) for a, b in _tree(alike >= SKETCH_SHARE * SKETCH)]
         if len(links) > 10_000:
             yield pd.DataFrame(links, columns=["u", "v"])
             links = []
@@ -138,7 +142,7 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _exact_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every text its number of similar documents in the group, and links that keep similar texts together."""
+    """For each text of a group its number of similar documents there, and links that keep similar texts together."""
     for group in _by_key(batches, "pair"):
         group = group.drop_duplicates("node")
         sets = [s for s in _shingle_sets(group["body"].tolist())]
