@@ -17,6 +17,7 @@ is set so that at least one common phrase of each repeated window is sent.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from salesmart.llm.words import U64, hash_words, inside, mix, phrases, sliding_m
 WINDOW = 50
 ROUNDS = 2
 PHRASE = 4
+BITMAP_BITS = 2**23
 
 
 def _recompress(names: np.ndarray, owners: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,12 +85,10 @@ def _probe_rows(batches: Iterator[pd.DataFrame], window: int, rounds: int) -> It
             yield pd.DataFrame({"doc_id": ids[words.first + probes.owners[first]], "phrase": probes.values[first]})
 
 
-def _kept(body: bytes, removed: np.ndarray | None) -> tuple[int, int, str]:
+def _kept(body: bytes, removed: np.ndarray | None) -> tuple[int, int, bytes]:
     words = body.split()
-    if removed is None:
-        return len(words), 0, " ".join(w.decode("utf-8", "replace") for w in words)
-    left = [w.decode("utf-8", "replace") for w, gone in zip(words, removed) if not gone]
-    return len(words), len(words) - len(left), " ".join(left)
+    left = words if removed is None else list(compress(words, ~removed))
+    return len(words), len(words) - len(left), b" ".join(left)
 
 
 def _window_keys(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +124,7 @@ def _window_rows(batches: Iterator[pd.DataFrame], window: int, rounds: int) -> I
 
 def _removal_rows(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows: list[tuple[int, int, str]] = []
+        rows: list[tuple[int, int, bytes]] = []
         for words in hash_words(batch["body"]):
             for i in range(len(words.offsets) - 1):
                 repeated = batch["repeated"].iloc[words.first + i]
@@ -138,7 +138,27 @@ def _removal_rows(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.D
                     covered = np.cumsum(change[:-1]) > 0
                 rows.append(_kept(batch["body"].iloc[words.first + i] or b"", covered))
         yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_words": [r[0] for r in rows],
-                            "n_removed": [r[1] for r in rows], "kept_text": [r[2] for r in rows]})
+                            "n_removed": [r[1] for r in rows], "kept_text": [r[2].decode("utf-8", "replace") for r in rows]})
+
+
+def _membership(rows: DataFrame, column: str):
+    """A test on hashes of `column` that is true for all values in `rows` and for few others.
+
+    It is a bitmap of one megabyte at any data size; the fuller it is, the more rows
+    pass the test and go on to the exact join.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS)) + 1
+    found = rows.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    bits = np.zeros((BITMAP_BITS // 2**15, 4096), dtype=np.uint8)
+    for row in found.collect():
+        bits[row["bucket"] - 1] = np.frombuffer(bytes(row["bits"]), dtype=np.uint8)
+    table = np.unpackbits(bits.ravel(), bitorder="little").astype(bool)
+
+    def test(hashes: pd.Series) -> pd.Series:
+        return pd.Series(table[hashes.to_numpy() % BITMAP_BITS])
+
+    return F.pandas_udf(test, "boolean")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
@@ -156,9 +176,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int
     shared = probes.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     known = probes.join(shared.select("phrase"), "phrase").groupBy("doc_id").agg(
         F.collect_set("phrase").alias("phrases"))
-    marked = body.join(known, "doc_id", "left")
-    plain = marked.where(F.col("phrases").isNull()).select("doc_id", "body", F.lit(None).cast("array<long>").alias("repeated"))
-    windows = stored(marked.where(F.col("phrases").isNotNull()).mapInPandas(
+    known = stored(known, "shared-phrases")
+    body = body.withColumn("maybe", _membership(known, "doc_id")(F.xxhash64("doc_id")) & F.col("doc_id").isNotNull())
+    plain = body.where("NOT maybe").select("doc_id", "body", F.lit(None).cast("array<long>").alias("repeated"))
+    windows = stored(body.where("maybe").drop("maybe").join(known, "doc_id", "left").mapInPandas(
         lambda b: _window_rows(b, window, rounds), "doc_id long, body binary, high array<long>, low array<long>"),
         "passage-windows")
     starts = windows.select("doc_id", F.explode(F.arrays_zip("high", "low")).alias("w")).select("doc_id", "w.high", "w.low")
