@@ -185,7 +185,8 @@ def learn_labels(docs: DataFrame) -> LabelModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = Counter(signs for text in batch["text"] if text for _, signs in _candidates(text, certain_spans(text)))
-            yield pd.DataFrame({"signs": list(found), "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"signs": list(found), "n": list(found.values())})
 
     total = docs.select("text").mapInPandas(count, "signs string, n long").groupBy("signs").agg(F.sum("n").alias("n"))
     return _estimate({r["signs"]: r["n"] for r in total.collect()})
