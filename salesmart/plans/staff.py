@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import checkpoint_root
 from salesmart.sources.sinks import overwrite_table
 
 NAME_LIMIT = 255
@@ -30,9 +31,9 @@ def classify_rows(roster: DataFrame, key: str = "id", name: str = "emplyee_name"
     )
     checked = roster.withColumn("reason", basic)
     holders = checked.where(F.col("reason").isNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
-    joined = checked.join(holders, key, "left")
-    reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("_holders") > 1, F.lit("duplicate_id"))
-    return joined.withColumn("reason", reason).drop("_holders").select(*roster.columns, "reason")
+    valid = checked.where(F.col("reason").isNull()).drop("reason").join(holders, key).withColumn(
+        "reason", F.when(F.col("_holders") > 1, F.lit("duplicate_id")))
+    return valid.select(*roster.columns, "reason").unionByName(checked.where(F.col("reason").isNotNull()))
 
 
 def key_violations(roster: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def write_keyed_table(roster: DataFrame, table: str = "employee", quarantine_tab
     written only after the classification succeeded, so a failure never
     leaves a partial main table.
     """
+    checkpoint_root(roster.sparkSession)
     verdicts = classify_rows(roster).checkpoint(eager=True)
     quarantine = overwrite_table(
         verdicts.where(F.col("reason").isNotNull()).select("row_no", "id", "emplyee_name", "reason"),

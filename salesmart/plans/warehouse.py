@@ -161,7 +161,7 @@ def original_orders(src: SalesSources, rates: DataFrame | None = None, tags: Ite
     separate = [r.tag for r in rules if r.postage_separate]
     priced = with_order_amounts(priced_headers(src, [r.tag for r in rules], start, end), separate)
     kept = priced.where(F.col("base_total") + F.col("correction") > net_floor)
-    filled = rates if rates is not None else fill_rate_gaps(src.rates)
+    filled = rates if rates is not None else fill_rate_gaps(src.rates, start, end)
     day_rates = F.broadcast(filled.select(F.col("date").alias("sales_date"), "rate"))
     out = kept.join(day_rates, "sales_date", "left")
     return out.select(F.col("channel").alias("sales_channel"), "sale_id", "standard_name", "country", *AMOUNTS,

@@ -27,6 +27,8 @@ DEFAULT_CONF = {
     # Broadcast only what the planner measures as small; large dimensions
     # (customers, addresses) are never hinted and stay shuffled joins.
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    # Spark 4.1 may double rows when a union keeps the partitioning of shuffles that are reused.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salesmart.sources.schemas import RATE, RATE_FILE
+from salesmart.sources.schemas import RATE
 
 XML_OBS = StructType([
     StructField("_TIME_PERIOD", StringType(), True),
@@ -20,12 +20,18 @@ XML_OBS = StructType([
 
 
 def read_rates_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Rows `date, rate` from CSV files with a `date,rate` header and ISO dates."""
-    return (spark.read.schema(RATE_FILE)
-            .option("header", "true")
-            .option("mode", "FAILFAST")
-            .option("dateFormat", "yyyy-MM-dd")
-            .csv(path))
+    """Rows `date, rate` from CSV files with a `date,rate` header and ISO dates.
+
+    The whole load fails if any line lacks a date or rate or holds one that does not
+    parse. The file is checked before rows are returned, so even a count fails.
+    """
+    lines = spark.read.schema("date string, rate string").option("header", "true").option("mode", "FAILFAST").csv(path)
+    parsed = lines.select(F.expr("try_to_date(trim(date), 'yyyy-MM-dd')").alias("date"),
+                          F.expr("trim(rate)").try_cast(RATE).alias("rate"), F.struct("date", "rate").alias("line"))
+    bad = parsed.where("date IS NULL OR rate IS NULL").select("line").first()
+    if bad is not None:
+        raise ValueError(f"{path} holds a line without a valid date and rate: {tuple(bad['line'])}")
+    return parsed.select("date", "rate")
 
 
 def read_rates_xml(spark: SparkSession, path: str, row_tag: str = "Obs") -> DataFrame:

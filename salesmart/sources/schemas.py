@@ -116,7 +116,6 @@ CUSTOMER = _schema(
 NATION = _schema(("n_nationkey", IntegerType()), ("n_name", StringType()))
 
 # Rate files as the central bank publishes them.
-RATE_FILE = _schema(("date", DateType()), ("rate", RATE))
 
 SCHEMAS: dict[str, StructType] = {
     "shop_addresses": SHOP_ADDRESSES,

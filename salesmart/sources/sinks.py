@@ -1,8 +1,8 @@
-"""Writers: overwrite a stored table, replace partitions, publish views, validated keyed writes.
+"""Writers: overwrite a stored table, replace one partition, publish views.
 
-Tables are parquet folders registered in the catalog. Every write is an
-overwrite, so running a job again, or again after it stopped midway, leaves
-exactly the rows of one run and never appends.
+Tables are folders of Parquet versions registered in the catalog. Every write
+makes a new version and then points the catalog at it, so a failed write leaves the
+old table readable, and running a job again leaves exactly the rows of one run.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.sources.versions import next_version, read_latest
+
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Folder of a stored table: under `root`, else under the SQL warehouse directory."""
@@ -19,49 +21,39 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{base.rstrip('/')}/{name}"
 
 
-def _register(spark: SparkSession, name: str, location: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+def _store(df: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> DataFrame:
+    """Write a new version of the table and point its catalog entry there."""
+    spark = df.sparkSession
+    path = next_version(spark, location)
+    df.write.partitionBy(*partition_by).parquet(path)
     # The table is external: dropping its catalog entry leaves the files in place.
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    ordered = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def overwrite_table(df: DataFrame, name: str, location: str | None = None,
                     partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a stored table with `df` and return the stored rows.
+    """Replace a stored table with `df`, which may be empty, and return the stored rows.
 
-    The previous contents are replaced as a whole; staging data is never
-    stored. Partition columns come last in the stored schema, as Spark lays
-    them out.
+    Partition columns come last in the stored schema, as Spark lays them out.
     """
-    spark = df.sparkSession
-    location = location or table_location(spark, name)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    _register(spark, name, location, spark.read.parquet(location), partition_by)
-    return spark.table(name)
+    return _store(df, name, location or table_location(df.sparkSession, name), partition_by)
 
 
-def replace_partitions(df: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions present in `df`; other partitions keep their files untouched."""
-    spark = df.sparkSession
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(location))
-    _register(spark, name, location, spark.read.parquet(location), partition_by)
-    return spark.table(name)
+def replace_partition(df: DataFrame, name: str, location: str, column: str, value: str) -> DataFrame:
+    """Replace the rows whose partition `column` is `value` by `df`, also if `df` is empty; keep all others."""
+    others = read_latest(df.sparkSession, location, df.schema).where(~F.col(column).eqNullSafe(F.lit(value)))
+    return _store(others.select(*df.columns).unionByName(df), name, location, [column])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Replace a session view and return its rows; nothing is computed until read."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def ordered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -2,23 +2,21 @@
 
 A stored table is split into `buckets` folders by a hash of its bucket
 columns. Merging a batch reads only the buckets the batch touches, combines
-stored and new rows with an idempotent rule (e.g. "latest row per key"),
-checkpoints the result to the shared checkpoint folder, and overwrites just
-those bucket folders (dynamic partition overwrite). Replaying a batch after
-a failure gives the same table, which makes `foreachBatch` sinks effectively
-exactly-once.
+stored and new rows with an idempotent rule (e.g. "latest row per key"), and writes
+those buckets as a new version beside the old ones. Each bucket is read from
+the latest committed version that has it, so a stop at any point loses nothing,
+and replaying a batch gives the same table.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from salesmart.session import checkpoint_root, local_path
+from salesmart.sources.versions import latest_partitions, next_version
 
 BUCKET = "merge_bucket"
 DEFAULT_BUCKETS = 64
@@ -32,27 +30,20 @@ def stored_schema(schema: StructType) -> StructType:
     return StructType([f for f in schema.fields if f.name != BUCKET] + [StructField(BUCKET, IntegerType(), True)])
 
 
-def table_exists(location: str) -> bool:
-    if location.startswith("file:") or "://" not in location:
-        return os.path.isdir(local_path(location))
-    return True
-
-
-def read_buckets(df_like: DataFrame, location: str, schema: StructType, only: list[int] | None = None) -> DataFrame | None:
+def read_buckets(spark: SparkSession, location: str, schema: StructType | None = None,
+                 only: list[int] | None = None) -> DataFrame | None:
     """Stored rows (optionally of some buckets), or None when nothing is stored yet."""
-    spark = df_like.sparkSession
-    if not table_exists(location):
+    found = latest_partitions(spark, location, BUCKET)
+    paths = [path for bucket, path in found.items() if only is None or int(bucket) in only]
+    if not paths:
         return None
-    stored = spark.read.schema(stored_schema(schema)).parquet(location)
-    if only is not None:
-        stored = stored.where(F.col(BUCKET).isin(only))
-    return stored
+    reader = spark.read if schema is None else spark.read.schema(stored_schema(schema))
+    return reader.option("basePath", location).parquet(*paths).drop("version")
 
 
 def overwrite_buckets(df: DataFrame, location: str) -> None:
-    """Replace the bucket folders present in `df`; other buckets keep their files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(location))
+    """Store new versions of the buckets present in `df`; other buckets keep theirs."""
+    df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(next_version(df.sparkSession, location))
 
 
 def merge_batch(batch: DataFrame, location: str, bucket_columns: Sequence[str],
@@ -64,13 +55,11 @@ def merge_batch(batch: DataFrame, location: str, bucket_columns: Sequence[str],
     The list of touched buckets has at most `buckets` entries.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
     tagged = with_bucket(batch, bucket_columns, buckets)
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return None
-    stored = read_buckets(batch, location, tagged.schema, touched)
+    stored = read_buckets(spark, location, tagged.schema, touched)
     rows = tagged if stored is None else stored.select(*tagged.columns).unionByName(tagged)
-    merged = combine(rows).checkpoint(eager=True)
-    overwrite_buckets(merged, location)
-    return merged
+    overwrite_buckets(combine(rows), location)
+    return read_buckets(spark, location, tagged.schema, touched)

@@ -47,7 +47,7 @@ def start_header_upsert(feed: DataFrame, target: str, checkpoint: str, buckets:
 
 def current_headers(spark: SparkSession, target: str) -> DataFrame:
     """The current-state header table: one row per (channel, sale_id)."""
-    stored = read_buckets(spark.range(0), target, SHOP_ORDERS)
+    stored = read_buckets(spark, target, SHOP_ORDERS)
     if stored is None:
         return spark.createDataFrame([], SHOP_ORDERS)
     return stored.select(*HEADER_COLUMNS)
@@ -90,4 +90,4 @@ def start_daily_sales(feed: DataFrame, state: str, result: str, checkpoint: str,
 
 def daily_sales(spark: SparkSession, result: str) -> DataFrame:
     """The running daily totals as stored after the last committed batch."""
-    return spark.read.parquet(result).select(*GROUP, "sales", "total_sum")
+    return read_buckets(spark, result).select(*GROUP, "sales", "total_sum")

@@ -31,7 +31,8 @@ from salesmart.plans import warehouse as W
 from salesmart.session import checkpoint_root
 from salesmart.sources.schemas import DC_LINES, SHOP_ORDERS
 from salesmart.sources.tables import SalesSources
-from salesmart.streaming.buckets import BUCKET, DEFAULT_BUCKETS, overwrite_buckets, read_buckets, table_exists, with_bucket
+from salesmart.sources.versions import path_exists
+from salesmart.streaming.buckets import BUCKET, DEFAULT_BUCKETS, overwrite_buckets, read_buckets, with_bucket
 
 SLICE = ["sales_channel", "shipping_day"]
 
@@ -64,7 +65,7 @@ class RefreshPaths:
 
 
 def _landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not table_exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
 
@@ -75,7 +76,7 @@ def _land(batch: DataFrame, path: str, epoch_id: int) -> None:
 
 def stored_warehouse(spark: SparkSession, paths: RefreshPaths) -> DataFrame | None:
     schema = W.WAREHOUSE_SCHEMA
-    stored = read_buckets(spark.range(0), paths.target, schema)
+    stored = read_buckets(spark, paths.target, schema)
     if stored is None:
         return None
     return stored.where(F.col("standard_name").isNotNull())
@@ -93,6 +94,8 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
                    buckets: int = DEFAULT_BUCKETS) -> None:
     """Recompute the affected (channel, shipping day) slices and replace them in the target."""
     checkpoint_root(spark)
+    # See salesmart.session: the caller's session may lack this setting, and the rebuild unions shared shuffles.
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
     affected = affected.select(*SLICE).distinct().checkpoint(eager=True)
     tagged = with_bucket(affected, SLICE, buckets)
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
@@ -114,10 +117,7 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
         rates=static.rates,
     )
     # A key's display name depends only on that key's rows, so the dimension is
-    # built for the keys the rebuilt slices can hold, not for every buyer. It is
-    # checkpointed (one row per key) so that the slice rebuild below plans
-    # without it: inlined, it shares shuffles with the rebuild that were reused
-    # wrongly and doubled rows.
+    # built for the keys the rebuilt slices can hold, not for every buyer, and once.
     address_keys = static.addresses.select(F.col("address_id").alias("shipping_address_id"), "standard_name")
     keys = src.orders.select("shipping_address_id").join(address_keys, "shipping_address_id").select(
         "standard_name").unionByName(src.dc_lines.select("standard_name")).where(
@@ -127,7 +127,7 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
     header_tags = [r.tag for r in W.HEADER_CHANNELS]
     fresh = W.real_orders(W.original_orders(src, tags=header_tags), customers).unionByName(
         W.dc_real_orders(src.dc_lines, customers)).join(slices, SLICE, "left_semi")
-    stored = read_buckets(spark.range(0), paths.target, W.WAREHOUSE_SCHEMA, touched)
+    stored = read_buckets(spark, paths.target, W.WAREHOUSE_SCHEMA, touched)
     fresh_tagged = with_bucket(fresh.select(*W.WAREHOUSE_COLUMNS), SLICE, buckets)
     kept = [fresh_tagged]
     if stored is not None:
@@ -139,8 +139,7 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
     merged = kept[0]
     for part in kept[1:]:
         merged = merged.unionByName(part)
-    merged = merged.unionByName(markers).checkpoint(eager=True)
-    overwrite_buckets(merged, paths.target)
+    overwrite_buckets(merged.unionByName(markers), paths.target)
 
 
 def header_slices(spark: SparkSession, paths: RefreshPaths, batch: DataFrame) -> DataFrame:
