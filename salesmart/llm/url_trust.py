@@ -79,16 +79,15 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.5, toler
     into = links.groupBy("target").agg(F.count(F.lit(1)).alias("in_links"))
     edges = stored(links.join(out, "source").join(into, "target"), "host-links")
     flow = seeds.select("host", F.col("trusted").cast("double").alias("trust"), F.col("distrusted").cast("double").alias("distrust"))
-    total, left, step = flow, 1.0, 0
+    total, left = flow, 1.0
     while left * damping >= tolerance:
-        left, step = left * damping, step + 1
+        left *= damping
         forward = flow.where("trust > 0").join(edges, F.col("host") == F.col("source")).select(
             F.col("target").alias("host"), (damping * F.col("trust") / F.col("out_links")).alias("trust"), F.lit(0.0).alias("distrust"))
         backward = flow.where("distrust > 0").join(edges, F.col("host") == F.col("target")).select(
             F.col("source").alias("host"), F.lit(0.0).alias("trust"), (damping * F.col("distrust") / F.col("in_links")).alias("distrust"))
         flow = forward.unionByName(backward).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 3 == 0:
-            flow = stored(flow, "trust-step")
+        flow = stored(flow, "trust-step")
         total = total.unionByName(flow)
     return total.groupBy("host").agg(*[((1 - damping) * F.sum(c)).alias(c) for c in ("trust", "distrust")])
 
