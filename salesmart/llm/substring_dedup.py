@@ -29,7 +29,7 @@ from salesmart.llm.words import U64, hash_words, inside, mix, phrases, sliding_m
 
 WINDOW = 50
 ROUNDS = 2
-PHRASE = 4
+PHRASE = 6
 BITMAP_BITS = 2**23
 
 
@@ -183,9 +183,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int
         lambda b: _window_rows(b, window, rounds), "doc_id long, body binary, high array<long>, low array<long>"),
         "passage-windows")
     starts = windows.select("doc_id", F.explode(F.arrays_zip("high", "low")).alias("w")).select("doc_id", "w.high", "w.low")
-    origin = starts.groupBy("high", "low").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where(
-        "origin < last").drop("last")
-    repeated = starts.join(origin, ["high", "low"]).where("doc_id > origin").groupBy("doc_id").agg(
+    origin = stored(starts.groupBy("high", "low").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where(
+        "origin < last").drop("last"), "repeated-windows")
+    likely = starts.where(_membership(origin, "high")(F.xxhash64("high")))
+    repeated = likely.join(origin, ["high", "low"]).where("doc_id > origin").groupBy("doc_id").agg(
         F.collect_set("high").alias("repeated"))
     return plain.unionByName(windows.select("doc_id", "body").join(repeated, "doc_id", "left")).mapInPandas(
         lambda b: _removal_rows(b, window), "doc_id long, n_words long, n_removed long, kept_text string")
