@@ -3,11 +3,15 @@
 `data_dir` is the folder holding the source tables as `<name>.parquet`. Each
 job reads what it needs with explicit schemas and returns a DataFrame; jobs
 that store tables or publish views do so before returning the stored rows.
+Marts and analytics take `stored`, the rows of a warehouse that is already
+stored; without it they build one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from salesmart.operators.customers import customer_dimension
 from salesmart.operators.lines import line_totals
 from salesmart.operators.lines import lot_line_counts as lot_counts
 from salesmart.operators.lines import order_line_totals as line_value_per_sale
-from salesmart.plans import analytics, buyers, incidents, marts, quality, retail, staff
+from salesmart.plans import analytics, buyers, incidents, marts, operational, quality, retail, sharing, staff, stock
 from salesmart.plans import warehouse as W
 from salesmart.plans.refresh import refresh_warehouse_and_marts, store_warehouse
 from salesmart.session import checkpoint_root
@@ -36,14 +40,19 @@ def _strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bird_strikes")
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.sales_warehouse(load_sales_sources(spark, data_dir))
+def _warehouse(spark: SparkSession, data_dir: str, stored: DataFrame | None = None,
+               channels: Iterable[str] = W.ALL_CHANNELS) -> DataFrame:
+    """The `stored` warehouse if the caller has one, else one built from the sources."""
+    return stored if stored is not None else W.sales_warehouse(load_sales_sources(spark, data_dir), channels=channels)
 
 
-def _materialized_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse computed once and checkpointed, for marts that read it twice (groups and totals)."""
+def _materialized_warehouse(spark: SparkSession, data_dir: str, stored: DataFrame | None = None,
+                            channels: Iterable[str] = W.ALL_CHANNELS) -> DataFrame:
+    """A stored warehouse, or one computed once and checkpointed: marts read it twice (groups and totals)."""
+    if stored is not None:
+        return stored
     checkpoint_root(spark)
-    return _warehouse(spark, data_dir).checkpoint(eager=True)
+    return _warehouse(spark, data_dir, channels=channels).checkpoint(eager=True)
 
 
 # ------------------------------------------------------------ warehouse build
@@ -86,28 +95,30 @@ def fx_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- marts
 
-def largest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(marts.largest_customers_display(_materialized_warehouse(spark, data_dir)), "largest_customers")
+def largest_customers(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return publish_view(marts.largest_customers_display(_materialized_warehouse(spark, data_dir, stored)), "largest_customers")
 
 
-def largest_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(marts.largest_markets_display(_materialized_warehouse(spark, data_dir)), "largest_markets")
+def largest_markets(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return publish_view(marts.largest_markets_display(_materialized_warehouse(spark, data_dir, stored)), "largest_markets")
 
 
-def order_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(marts.order_size_display(_materialized_warehouse(spark, data_dir)), "order_size")
+def order_size(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return publish_view(marts.order_size_display(_materialized_warehouse(spark, data_dir, stored)), "order_size")
 
 
-def largest_customers_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.largest_customers_by_identity(_materialized_warehouse(spark, data_dir))
+def largest_customers_by_identity(spark: SparkSession, data_dir: str, stored: DataFrame | None = None,
+                                  channels: Iterable[str] = W.ALL_CHANNELS, n: int = 20) -> DataFrame:
+    return marts.largest_customers_by_identity(_materialized_warehouse(spark, data_dir, stored, channels), n, channels)
 
 
-def largest_markets_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.largest_markets_numeric(_materialized_warehouse(spark, data_dir), MARKET_CHANNELS)
+def largest_markets_by_channel(spark: SparkSession, data_dir: str, stored: DataFrame | None = None,
+                               channels: Iterable[str] = MARKET_CHANNELS) -> DataFrame:
+    return marts.largest_markets_numeric(_materialized_warehouse(spark, data_dir, stored, channels), channels)
 
 
-def order_size_contiguous(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.order_size_contiguous(_materialized_warehouse(spark, data_dir))
+def order_size_contiguous(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return marts.order_size_contiguous(_materialized_warehouse(spark, data_dir, stored))
 
 
 def warehouse_and_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +128,22 @@ def warehouse_and_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 # ------------------------------------------------------------ warehouse steps
 
 def operational_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed headers with the sale date; stored with one folder per channel."""
-    orders = read_table(spark, data_dir, "shop_orders")
-    narrow = orders.select("id", "channel", "sale_id", "shipping_address_id",
-                           F.to_date("sold_at").alias("sales_date"), "total", "postage", "currency")
-    stored = overwrite_table(narrow, "operational_orders", partition_by=["channel"])
-    return stored.select("id", "channel", "sale_id", "shipping_address_id", "sales_date", "total", "postage",
-                         "currency")
+    """Typed headers with the sale date, stored as one table per channel."""
+    return operational.store_orders_by_channel(read_table(spark, data_dir, "shop_orders"))
+
+
+def operational_layer(spark: SparkSession, data_dir: str, keep: operational.RowRule = operational.postcards_only) -> DataFrame:
+    """Store the narrowed exports of every channel with rates, shipping days and customers; report each table's size.
+
+    `keep` decides which sold lines stay, by default those of postcards.
+    """
+    src = load_sales_sources(spark, data_dir)
+    return operational.store_operational_layer({
+        **operational.operational_tables(src, read_table(spark, data_dir, "shop_listings"), keep),
+        "eur_usd_rates": fx_rate_calendar(spark, data_dir),
+        "shipping_days": shipping_calendar_table(spark, data_dir),
+        "customers": customer_dimension_table(spark, data_dir),
+    })
 
 
 def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +233,43 @@ def retail_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
                                   for n in ("lineitem", "orders", "part", "customer", "nation")))
 
 
+# ---------------------------------------------------------------------- stock
+
+def unified_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write `stock`, one row per physical item, and `stock_quarantine`; return the items."""
+    found = stock.unified_stock(read_table(spark, data_dir, "shop_listings"))
+    overwrite_table(found.unidentified, "stock_quarantine")
+    return overwrite_table(found.items, "stock")
+
+
+def stock_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stock_size_history(read_table(spark, data_dir, "shop_listings"))
+
+
+def largest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the category mart: which kinds of postcards sell."""
+    checkpoint_root(spark)
+    return publish_view(stock.largest_categories(load_sales_sources(spark, data_dir), read_table(spark, data_dir, "shop_listings")),
+                        "largest_categories")
+
+
+def channel_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that sell at different prices on different channels."""
+    return stock.channel_price_dispersion(*(read_table(spark, data_dir, n) for n in (
+        "shop_lines", "shop_orders", "shop_listings", "fx_rates", "gbp_rates")))
+
+
+def pseudonymised_warehouse(spark: SparkSession, data_dir: str, secret: bytes | None = None,
+                            stored: DataFrame | None = None) -> DataFrame:
+    """Write `shared_warehouse`, whose buyers carry pseudonyms made with `secret`.
+
+    Without a secret a random one is used and forgotten, so this copy's buyers
+    can't be matched with those of any other copy.
+    """
+    dw = _warehouse(spark, data_dir, stored)
+    return overwrite_table(sharing.pseudonymise(dw, secret or secrets.token_bytes(32)), "shared_warehouse")
+
+
 # ------------------------------------------------------------ incident questions
 
 def state_at_row_145(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,56 +361,56 @@ def currency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ analytics
 
-def cross_channel_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.cross_channel_buyers(_warehouse(spark, data_dir))
+def cross_channel_buyers(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.cross_channel_buyers(_warehouse(spark, data_dir, stored))
 
 
-def returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.returning_customers(_warehouse(spark, data_dir))
+def returning_customers(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.returning_customers(_warehouse(spark, data_dir, stored))
 
 
-def customer_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.customer_channel_summary(_warehouse(spark, data_dir))
+def customer_channel_summary(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.customer_channel_summary(_warehouse(spark, data_dir, stored))
 
 
 def buy_it_now_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.buy_it_now_merges(W.original_orders(load_sales_sources(spark, data_dir)))
 
 
-def shipping_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.shipping_day_revenue(_warehouse(spark, data_dir))
+def shipping_day_revenue(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.shipping_day_revenue(_warehouse(spark, data_dir, stored))
 
 
-def weekly_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.weekly_channel_revenue(_warehouse(spark, data_dir))
+def weekly_channel_revenue(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.weekly_channel_revenue(_warehouse(spark, data_dir, stored))
 
 
-def country_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.country_channel_matrix(_warehouse(spark, data_dir))
+def country_channel_matrix(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.country_channel_matrix(_warehouse(spark, data_dir, stored))
 
 
-def top_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.top_customers_per_country(_warehouse(spark, data_dir))
+def top_customers_per_country(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.top_customers_per_country(_warehouse(spark, data_dir, stored))
 
 
-def postage_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.postage_share_by_country(_warehouse(spark, data_dir))
+def postage_share_by_country(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.postage_share_by_country(_warehouse(spark, data_dir, stored))
 
 
 def corrections_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.corrections_by_channel(W.original_orders(load_sales_sources(spark, data_dir)))
 
 
-def channel_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.channel_overlap_pairs(_warehouse(spark, data_dir))
+def channel_overlap_pairs(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.channel_overlap_pairs(_warehouse(spark, data_dir, stored))
 
 
-def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.repeat_purchase_gaps(_warehouse(spark, data_dir))
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.repeat_purchase_gaps(_warehouse(spark, data_dir, stored))
 
 
-def monthly_buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.monthly_buyer_cohorts(_warehouse(spark, data_dir))
+def monthly_buyer_cohorts(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return analytics.monthly_buyer_cohorts(_warehouse(spark, data_dir, stored))
 
 
 # ---------------------------------------------------------- buyer identities
@@ -377,8 +434,8 @@ def approx_buyers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_by(rows, [F.lower("country").alias("country_key")], "standard_name", "buyers_est")
 
 
-def approx_net_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = marts.mart_rows(_warehouse(spark, data_dir))
+def approx_net_quantiles(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    rows = marts.mart_rows(_warehouse(spark, data_dir, stored))
     q = sketches.approx_quantiles_by(rows, ["sales_channel"], "net", [0.5, 0.9, 0.99])
     return q.select("sales_channel", "q", F.col("value").cast("decimal(14,2)").alias("value"))
 

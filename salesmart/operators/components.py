@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def _normalized(edges: DataFrame) -> DataFrame:
     """Undirected edges as (u, v) with u > v, without duplicates or self loops."""
@@ -56,7 +54,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return chained.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) where component is the smallest node of the node's component.
 
     `edges` has columns `u` and `v` of one orderable type; `nodes` (column
@@ -64,12 +62,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     """
     checkpoint_root(edges.sparkSession)
     current = _normalized(edges).checkpoint(eager=True)
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        rounds += 1
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("node")).distinct().join(labels, "node", "left_anti").select(
         "node", F.col("node").alias("component"))

@@ -66,28 +66,35 @@ def _deletion_variants(c: Column) -> Column:
     return F.array_union(F.array(c), dels)
 
 
-def fuzzy_buyer_groups(addresses: DataFrame, dc_lines: DataFrame, min_length: int = 4) -> DataFrame:
-    """Groups of keys whose names or ZIPs differ by a typo, beyond exact identity keys.
+def fuzzy_buyer_groups(addresses: DataFrame, dc_lines: DataFrame) -> DataFrame:
+    """Buyers on two or more channels whose names or ZIPs differ by a typo, beyond exact identity keys.
 
     Two values within one edit (insertion, deletion or substitution) share a
     one-deletion variant, as do values differing by one adjacent swap; the
     link is exactly "equal after deleting at most one character from each".
-    Blocking on (ZIP, name variant) links names with
-    a typo at the same ZIP, and (name, ZIP variant) links ZIP typos for the
-    same name. Values shorter than `min_length` are not varied. Only keys in
-    groups of two or more are returned.
+    Names are compared at the same ZIP, ZIPs for the same name. Variants are kept
+    as 64-bit hashes, since a long name has many. One row per key of a group, with
+    the group's channels and where its typos are (`name`, `zip`).
     """
     rows = buyer_rows(addresses, dc_lines).select(
-        "standard_name",
+        "standard_name", "channel",
         _letters(F.col("full")).alias("n"),
         F.lower(F.regexp_replace(F.col("zip"), r"[^\p{L}\p{N}]", "")).alias("z"),
-    ).where((F.col("n") != "") & (F.col("z") != "")).distinct()
-    name_typos = rows.where(F.length("n") >= min_length).select(
-        "standard_name", "z", F.explode(_deletion_variants(F.col("n"))).alias("v")).select(
-        "standard_name", F.concat(F.lit("z:"), "z", F.lit("|n:"), "v").alias("token"))
-    zip_typos = rows.where(F.length("z") >= min_length).select(
-        "standard_name", "n", F.explode(_deletion_variants(F.col("z"))).alias("v")).select(
-        "standard_name", F.concat(F.lit("n:"), "n", F.lit("|z:"), "v").alias("token"))
-    keys = rows.select("standard_name").distinct()
-    groups = _groups(keys, name_typos.unionByName(zip_typos))
-    return groups.where(F.col("group_size") >= 2)
+    ).where((F.col("n") != "") & (F.col("z") != ""))
+    spellings = rows.select("standard_name", "n", "z").distinct()
+
+    def varied(field: str, value: str, same: str) -> DataFrame:
+        variants = spellings.select("standard_name", same, F.xxhash64(value).alias("value"), F.explode(_deletion_variants(F.col(value))).alias("v"))
+        return variants.select("standard_name", F.lit(field).alias("field"), "value", F.xxhash64(F.lit(field), same, "v").alias("token"))
+
+    tokens = varied("name", "n", "z").unionByName(varied("zip", "z", "n"))
+    hubs = tokens.groupBy("token").agg(F.min("standard_name").alias("hub"), F.max("standard_name").alias("last"),
+                                       (F.min("value") != F.max("value")).alias("typo")).where("hub < last")
+    links = tokens.join(hubs, "token").select("standard_name", "hub", F.when(F.col("typo"), F.col("field")).alias("typo")).distinct()
+    groups = connected_components(links.select(F.col("standard_name").alias("u"), F.col("hub").alias("v"))).select(
+        F.col("node").alias("standard_name"), F.col("component").alias("group_key"))
+    channels = rows.select("standard_name", "channel").distinct().join(groups, "standard_name").groupBy("group_key").agg(
+        F.array_sort(F.collect_set("channel")).alias("channels"), F.count_distinct("standard_name").alias("group_size"))
+    typos = links.join(groups, "standard_name").groupBy("group_key").agg(F.array_sort(F.collect_set("typo")).alias("typos"))
+    return groups.join(channels.where(F.size("channels") >= 2), "group_key").join(typos, "group_key").select(
+        "standard_name", "group_key", "group_size", "channels", "typos")

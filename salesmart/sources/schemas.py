@@ -72,6 +72,20 @@ DC_LINES = _schema(
 )
 
 FX_RATES = _schema(("rate_date", DateType()), ("rate", RATE))
+GBP_RATES = FX_RATES
+
+SHOP_LISTINGS = _schema(
+    ("row_id", LongType()),
+    ("channel", StringType()),
+    ("listing_id", LongType()),
+    ("title", StringType()),
+    ("item_type", StringType()),
+    ("category", StringType()),
+    ("price", MONEY),
+    ("currency", StringType()),
+    ("listed_at", TimestampNTZType()),
+    ("closed_at", TimestampNTZType()),
+)
 
 BIRD_STRIKES = _schema(
     ("id", LongType()),
@@ -115,14 +129,14 @@ CUSTOMER = _schema(
 )
 NATION = _schema(("n_nationkey", IntegerType()), ("n_name", StringType()))
 
-# Rate files as the central bank publishes them.
-
 SCHEMAS: dict[str, StructType] = {
     "shop_addresses": SHOP_ADDRESSES,
     "shop_orders": SHOP_ORDERS,
     "shop_lines": SHOP_LINES,
     "dc_lines": DC_LINES,
     "fx_rates": FX_RATES,
+    "gbp_rates": GBP_RATES,
+    "shop_listings": SHOP_LISTINGS,
     "bird_strikes": BIRD_STRIKES,
     "staff_roster": STAFF_ROSTER,
     "lineitem": LINEITEM,

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "shop_addresses", "shop_orders", "shop_lines", "dc_lines", "fx_rates", "bird_strikes", "staff_roster",
+    "shop_addresses", "shop_orders", "shop_lines", "dc_lines", "fx_rates", "gbp_rates", "shop_listings", "bird_strikes", "staff_roster",
     "lineitem", "orders", "part", "customer", "nation",
 ]
 

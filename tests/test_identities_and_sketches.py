@@ -95,7 +95,7 @@ def _zip_key(z):
 
 def _buyer_rows(spark, data_dir):
     rows = buyers.buyer_rows(read_table(spark, data_dir, "shop_addresses"), read_table(spark, data_dir, "dc_lines"))
-    return rows.select("standard_name", "full", "zip").collect()
+    return rows.select("standard_name", "full", "zip", "channel").collect()
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -132,16 +132,17 @@ def _variants(s):
     return {s} | {s[:i] + s[i + 1:] for i in range(len(s))}
 
 
-def _near(a, b, min_length):
-    return len(a) >= min_length and len(b) >= min_length and bool(_variants(a) & _variants(b))
+def _near(a, b):
+    return bool(_variants(a) & _variants(b))
 
 
-def test_fuzzy_groups_match_brute_force(spark, tables, min_length=4):
-    rows = set()
+def test_fuzzy_groups_match_brute_force(spark, tables):
+    rows, channels = set(), defaultdict(set)
     for r in _buyer_rows(spark, tables):
         n, z = _letters(r.full), _zip_key(r.zip)
         if n and z:
             rows.add((r.standard_name, n, z))
+            channels[r.standard_name].add(r.channel)
     uf = UnionFind()
     by_zip, by_name = defaultdict(list), defaultdict(list)
     for key, n, z in rows:
@@ -151,9 +152,9 @@ def test_fuzzy_groups_match_brute_force(spark, tables, min_length=4):
     for block in list(by_zip.values()) + list(by_name.values()):
         for i, (ka, va) in enumerate(block):
             for kb, vb in block[i + 1:]:
-                if _near(va, vb, min_length):
+                if _near(va, vb):
                     uf.union(ka, kb)
-    expected = {g for g in uf.groups() if len(g) >= 2}
+    expected = {g for g in uf.groups() if len(g) >= 2 and len(set().union(*(channels[k] for k in g))) >= 2}
     got = jobs.fuzzy_buyer_matching(spark, tables).collect()
     assert _partition(got, "standard_name", "group_key") == expected
 

@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same_rows, duck_connection, duck_rows, spark_rows
 from salesmart import jobs
-from salesmart.plans import analytics_sql, incidents_sql, marts_sql, quality_sql, warehouse_sql
+from salesmart.plans import analytics_sql, incidents_sql, marts_sql, quality_sql, stock_sql, warehouse_sql
 
 CASES = {
     "original_orders": (jobs.original_orders, warehouse_sql.ORIGINAL_ORDERS_SQL),
@@ -69,6 +69,10 @@ CASES = {
     "postage_share_by_country": (jobs.postage_share_by_country, analytics_sql.POSTAGE_SHARE_BY_COUNTRY_SQL),
     "channel_overlap_pairs": (jobs.channel_overlap_pairs, analytics_sql.CHANNEL_OVERLAP_PAIRS_SQL),
     "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, analytics_sql.REPEAT_PURCHASE_GAPS_SQL),
+    "unified_stock": (jobs.unified_stock, stock_sql.UNIFIED_STOCK_SQL),
+    "stock_size_history": (jobs.stock_size_history, stock_sql.STOCK_SIZE_HISTORY_SQL),
+    "largest_categories": (jobs.largest_categories, stock_sql.LARGEST_CATEGORIES_SQL),
+    "channel_price_dispersion": (jobs.channel_price_dispersion, stock_sql.CHANNEL_PRICE_DISPERSION_SQL),
     "monthly_buyer_cohorts": (jobs.monthly_buyer_cohorts, analytics_sql.MONTHLY_BUYER_COHORTS_SQL),
 }
 
