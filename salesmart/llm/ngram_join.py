@@ -166,10 +166,12 @@ def _sorted_groups(df: DataFrame, key: str, run: Callable, schema: str) -> DataF
 
 def _buckets(nodes: DataFrame) -> DataFrame:
     """(bucket, node, sketch): each set in one bucket per run, at the first split that leaves the bucket small."""
-    rows = nodes.select("node", "sketch", F.posexplode("paths").alias("run", "path"))
+    paths = nodes.select("node", "sketch", F.posexplode("paths").alias("run", "path"))
+    rows = paths
     bucket = F.lit(None).cast("long")
     for level in range(DEPTH):
-        step = rows.select(F.col("path")[level].alias(f"step{level}"))
+        # Counted on the paths alone, so that no level repeats the joins of those before it.
+        step = paths.select(F.col("path")[level].alias(f"step{level}"))
         large = stored(step.groupBy(f"step{level}").agg(F.count(F.lit(1)).alias(f"size{level}")).where(
             F.col(f"size{level}") > BUCKET), "large-buckets")
         rows = rows.withColumn(f"step{level}", F.col("path")[level]).join(large, f"step{level}", "left")
