@@ -53,6 +53,25 @@ def _record(fields: dict[str, object], block: str) -> str:
     return f"WARC/1.1\r\n{head}Content-Length: {len(block.encode())}\r\n\r\n{block}"
 
 
+def _segments(block: str) -> list[str]:
+    """Cut a block into segments of about SEGMENT_CHARS.
+
+    No segment ends in an odd number of line breaks: a reader would take the last one
+    for the first half of the record separator. The end of the block stays whole.
+    """
+    parts, at = [], 0
+    while at < len(block):
+        end, breaks = at + SEGMENT_CHARS, 0
+        while block.endswith("\r\n", at, end - 2 * breaks):
+            breaks += 1
+        end += breaks % 2
+        if len(block) - end < len(END):
+            end = len(block)
+        parts.append(block[at:end])
+        at = end
+    return parts
+
+
 def _page_records(page_id: int | None, url: str | None, html: str, digest: str, target: int | None, date: str) -> Iterator[str]:
     """The records of one page: a revisit without payload, or a response in one or more segments."""
     first = f"<urn:uuid:{uuid.uuid4()}>"
@@ -63,7 +82,7 @@ def _page_records(page_id: int | None, url: str | None, html: str, digest: str,
                        "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}, "")
         return
     block = _HTTP + _chunked(html)
-    parts = [block[i:i + SEGMENT_CHARS] for i in range(0, len(block), SEGMENT_CHARS)]
+    parts = _segments(block)
     for number, part in enumerate(parts, 1):
         split = {"WARC-Segment-Number": number} if len(parts) > 1 else {}
         if number > 1:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -69,6 +70,18 @@ def test_archives_round_trip_with_segments_and_revisits(spark):
         assert page == 1 or bytes(got[page]["payload"]) == body
 
 
+def test_archives_keep_pages_with_line_breaks_at_segment_borders(spark):
+    # Made-up pages: every length around the first two borders, and line breaks in runs of every length.
+    rng = random.Random(7)
+    pages = ["x" * (n * SEGMENT_CHARS - gap) for n in (1, 2) for gap in range(90, 170)]
+    pages += ["".join(rng.choice(["\r\n", "\r\n", "\r", "\n", "ab"]) for _ in range(40_000)) for _ in range(40)]
+    pages += ["a" * n + "\r\n" * SEGMENT_CHARS for n in range(4)]
+    path = work_dir(spark, "border-archive")
+    write_archives(spark.createDataFrame([(i, "http://a/", html) for i, html in enumerate(pages)], PAGE), path)
+    got = {r["page_id"]: bytes(r["payload"]).decode() for r in read_archives(spark, path).collect()}
+    assert got == dict(enumerate(pages))
+
+
 def test_a_missing_segment_is_an_error(spark):
     path = work_dir(spark, "damaged-archive")
     records = ["WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nWARC-Segment-Number: 1\r\nContent-Length: 3", "abc"]
