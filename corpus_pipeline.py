@@ -27,9 +27,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every class of near duplicates."""
-    copies = join_similar(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every class of near duplicates, the one with the smallest doc_id.
+
+    Rows with a doc_id in common, or without one, are told apart. `docs` must be a
+    stored table, so that every scan numbers its rows alike.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    alike = stored(join_similar(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0").select(
+        F.col("doc_id").alias("_row"), "class_id"), "near-copies")
+    first = alike.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(alike.join(first, "_row", "left_anti"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
