@@ -14,8 +14,10 @@ counts them, and the model is a table from value to decision.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +40,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6,}+")
 _DISGUISED = re.compile(r"[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]+)+")
-_NAME = re.compile(r"[A-Z][a-z]+\.? [A-Z][a-z]+")
+_DIGITS = re.compile("[0-9]+")
+_UPPER, _LOWER = ("".join(c for c in map(chr, range(1 << 16)) if test(c)) for test in (str.isupper, str.islower))
+_WORD = f"[{_UPPER}](?:['’][{_UPPER}])?[{_LOWER}]++(?:[-'’]?[{_UPPER}][{_LOWER}]++)*+"
+_CAPITALISED = re.compile(_WORD)
+_NAMES = re.compile(rf"{_WORD}(?:\.? {_WORD})++")
 
 # Words that stand before personal data of a kind, titles and frequent given names, and signs of other numbers.
 _CUES = {
@@ -53,6 +59,13 @@ _GIVEN_NAMES = frozenset("""james john robert michael william david richard jose
 elizabeth barbara susan jessica sarah karen hans peter klaus jürgen anna maria sabine pierre jean marie nathalie juan carlos
 josé carmen ana luis""".split())
 
+# Capitalised words that begin sentences or headings and are no part of a name, and words of organisations, works and places.
+_NO_NAME = frozenset("""the a an of for in on at to and or but if as is are was this that these those it he she we you they our your
+with not all der die das den dem ein eine und von für im ist le la les un une et des du de el los las y del en que""".split()) | _CUES["name"] | _CUES["email"]
+_OTHER_NAME = frozenset("""university institute college school license public company corporation inc ltd gmbh street road avenue
+city county state states united national international north south east west new january february march april may june july august
+september october november december monday tuesday wednesday thursday friday saturday sunday""".split())
+
 
 class Span(NamedTuple):
     kind: str
@@ -94,24 +107,85 @@ def certain_spans(text: str) -> list[Span]:
     return found
 
 
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Split a run of digits and separators into the most plausible card and phone numbers.
+
+    Every way to cut the run between its groups of digits is weighed: valid cards are
+    best, then numbers of usual length, and cuts at blanks rather than within a number.
+    """
+    groups = [m.span() for m in _DIGITS.finditer(text, start, end)]
+    count = sum(b - a for a, b in groups)
+    if count <= 15 or count <= 19 and _luhn(_digits(text[start:end])):
+        yield start, end
+        return
+    gaps = [text[a[1]:b[0]] for a, b in zip(groups, groups[1:])] + [" "]
+    best: list[tuple[int, int, bool]] = [(0, 0, False)]
+    for last in range(len(groups)):
+        cut = 0 if " " in gaps[last] else 2
+        choice = (best[last][0] + 4 + cut, last, False)
+        digits = ""
+        for first in range(last, -1, -1):
+            digits = text[slice(*groups[first])] + digits if groups[first][1] - groups[first][0] <= 19 else "0" * 20
+            size = len(digits)
+            if size > 19:
+                break
+            if size >= 7:
+                cost = (0 if _luhn(digits) else 2 if len({*gaps[first:last]}) <= 1 else 5) if size >= 16 else 1 if 10 <= size <= 12 else 2
+                choice = min(choice, (best[first][0] + cost + cut, first, True))
+            if groups[first][1] - groups[first][0] == 1:
+                break  # only a country code has one digit
+        best.append(choice)
+    at, found = len(groups), []
+    while at:
+        _, first, number = best[at]
+        if number:
+            found.append((groups[first][0], groups[at - 1][1]))
+        at = first
+    yield from reversed(found)
+
+
+def _names(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of two or more capitalised words within a sentence, without words that are no part of a name."""
+    for run in _NAMES.finditer(text):
+        held: list[tuple[int, int]] = []
+        for m in _CAPITALISED.finditer(text, *run.span()):
+            word = m.group().lower()
+            if word not in _NO_NAME and not text[max(m.start() - 1, 0):m.start()].isalnum():
+                held.append(m.span())
+            stop = text[m.end():m.end() + 1] == "." and word not in _TITLES
+            if word in _NO_NAME or stop or m.end() == run.end():
+                if len(held) > 1:
+                    yield held[0][0], held[-1][1]
+                held = []
+
+
 def _candidates(text: str, certain: list[Span]) -> Iterator[tuple[Span, str]]:
     """Possible personal data with its votes and form, certain finds among it as examples."""
-    found = [(s, True) for s in certain]
+    found = []
     if _DIGIT.search(text):
         for m in _NUMBER.finditer(text):
-            count = len(_digits(m.group()))
-            if count <= 19:
-                found.append((Span("card" if count >= 16 else "phone", *m.span()), False))
+            for a, b in _numbers(text, *m.span()):
+                count = len(_digits(text[a:b]))
+                if count <= 19:
+                    found.append(Span("card" if count >= 16 else "phone", a, b))
     if "at)" in text or "at]" in text:
-        found += [(Span("email", *m.span()), False) for m in _DISGUISED.finditer(text)]
-    found += [(Span("name", *m.span()), False) for m in _NAME.finditer(text)
-              if (w := m.group().split()[0].lower().rstrip(".")) in _TITLES or w in _GIVEN_NAMES]
-    taken: list[Span] = []
-    for span, sure in sorted(found, key=lambda f: (not f[1], f[0].start)):
-        if not sure and any(span.start < t.end and t.start < span.end for t in taken):
-            continue
-        taken.append(span)
-        yield span, _signs(text, span, sure)
+        found += [Span("email", *m.span()) for m in _DISGUISED.finditer(text)]
+    found += [Span("name", a, b) for a, b in _names(text)]
+    sure = sorted(certain, key=lambda s: s.start)
+    for span in sure:
+        yield span, _signs(text, span, True)
+    starts, ends, done = [s.start for s in sure], list(accumulate((s.end for s in sure), max)), 0
+    for span in sorted(found, key=lambda s: s.start):
+        before = bisect_left(starts, span.end)
+        if span.start >= done and not (before and ends[before - 1] > span.start):
+            done = span.end
+            yield span, _signs(text, span, False)
+
+
+def _name_form(text: str, span: Span) -> str:
+    """Vote on capitals: they say little where a sentence begins, and names do not repeat a word."""
+    own, before = text[span.start:span.end].split(), text[max(0, span.start - 3):span.start].rstrip(" ")
+    return "-" if len({*own}) < len(own) or len(own) > 4 else "0" if not before or before[-1] in ".!?\n" else "+"
 
 
 def _signs(text: str, span: Span, sure: bool) -> str:
@@ -119,8 +193,9 @@ def _signs(text: str, span: Span, sure: bool) -> str:
     value, digits = text[span.start:span.end], _digits(text[span.start:span.end])
     before = [w.strip(":.,;=\"'()#").lower() for w in text[max(0, span.start - 40):span.start].split()[-3:]]
     grouped = not value.isdigit()
-    pattern = "+" if sure or span.kind in ("email", "name") or span.kind == "phone" and grouped and len(digits) in (10, 11, 12) else \
-        "-" if span.kind == "phone" and not grouped or span.kind == "card" and not _luhn(digits) else "0"
+    pattern = _name_form(text, span) if span.kind == "name" else "+" if sure or span.kind == "email" or span.kind == "phone" and grouped and len(digits) in (10, 11, 12) \
+        or span.kind == "card" and _luhn(digits) else \
+        "-" if span.kind == "card" or span.kind == "phone" and not grouped else "0"
     known = "0"
     if span.kind == "card":
         known = "+" if digits[0] in "3456" else "-"
@@ -129,7 +204,8 @@ def _signs(text: str, span: Span, sure: bool) -> str:
     elif span.kind == "ip":
         known = "-" if value.startswith(("0.", "127.", "255.")) else "+"
     elif span.kind == "name":
-        known = "+" if value.split()[0].lower().rstrip(".") in _TITLES else "0"
+        parts = {w.lower().rstrip(".") for w in value.split()}
+        known = "-" if parts & _OTHER_NAME else "+" if parts & (_TITLES | _GIVEN_NAMES) else "0"
     words = set(before)
     context = "+" if words & _CUES.get(span.kind, frozenset()) else "-" if words & _OTHER_NUMBER else "0"
     form = f"{min(len(digits), 19)}{'g' if grouped else 'p'}" if digits and span.kind in ("card", "phone") else ""

@@ -61,6 +61,16 @@ def test_personal_data_is_marked_and_masked(texts):
     assert learn_labels(docs.limit(0)) == LabelModel(frozenset(), ())
 
 
+def test_adjoining_numbers_and_names_outside_the_gazetteer_are_masked(texts):
+    # Invented contact data.
+    docs = texts({1: "call 555-123-4567 555-987-6543 now", 2: "please contact Wolfgang Schmidt today", 3: "a mail from José Núñez came",
+                  4: "pay 4111 1111 1111 1111 5500 0000 0000 0004 now", 5: "under the General Public License of the Free The The"}
+                 | {i: "see the Public License there" for i in range(10, 50)})
+    masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs, learn_labels(docs)).where("doc_id < 10").collect()}
+    assert masked == {1: "call <phone> <phone> now", 2: "please contact <name> today", 3: "a mail from <name> came",
+                      4: "pay <card> <card> now", 5: "under the General Public License of the Free The The"}
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     spec = read_tokenizer()
