@@ -3,8 +3,8 @@
 Hosts whose pages the rules allow are trusted seeds, hosts whose pages they
 block are distrusted ones. Trust flows along links (personalised PageRank);
 distrust flows against them, since a page that links to a blocked site is
-itself suspect. Hosts are also tied to their parent domain in both directions,
-so that www., m. and blog. hosts of one site share their standing. Everything
+itself suspect. Hosts are also tied to their site's registrable domain in both
+directions, so that www., m. and blog. hosts of one site share their standing. Everything
 runs as DataFrame expressions.
 """
 
@@ -21,6 +21,23 @@ from salesmart.llm.tables import read_corpus, stored
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"(?i)(?:href|src)\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s<>]+)"
 
+# Suffixes of two labels under which anyone can register a domain or a site, by their last label.
+_SUFFIXES = {
+    "uk": "ac co gov ltd me net nhs org plc police sch", "au": "asn com edu gov id net org", "nz": "ac co geek gen govt iwi kiwi maori net org school",
+    "jp": "ac ad co ed go gr lg ne or", "kr": "ac co go ne or pe re", "br": "art blog com edu eco gov net org", "cn": "ac com edu gov net org",
+    "tw": "com edu gov idv net org", "hk": "com edu gov idv net org", "sg": "com edu gov net org per", "my": "com edu gov name net org",
+    "in": "ac co edu firm gen gov ind net nic org res", "id": "ac co go my net or sch web", "th": "ac co go in mi net or", "ph": "com edu gov net org",
+    "vn": "com edu gov net org", "pk": "com edu gov net org", "bd": "com edu gov net org", "lk": "com edu gov net org", "za": "ac co gov net org web",
+    "ng": "com edu gov net org", "ke": "ac co go ne or", "eg": "com edu gov net org", "il": "ac co gov muni net org", "tr": "av bel com edu gen gov net org web",
+    "sa": "com edu gov med net org", "ae": "ac co gov net org sch", "mx": "com edu gob net org", "ar": "com edu gob gov int net org", "co": "com edu gov net nom org",
+    "pe": "com edu gob net nom org", "ve": "co com edu gob net org", "uy": "com edu gub net org", "ec": "com edu gob gov net org", "ua": "com edu gov in kiev kyiv lviv net org",
+    "ru": "com msk net org pp spb", "pl": "com edu gov info net org waw", "hu": "co info org", "at": "ac co gv or", "pt": "com edu gov org", "es": "com edu gob nom org",
+    "fr": "asso com gouv nom", "it": "edu gov", "gr": "com edu gov net org", "cy": "ac com gov net org", "ro": "com info org", "rs": "ac co edu gov org",
+    "com": "blogspot wordpress herokuapp", "io": "github gitlab", "app": "netlify vercel web", "dev": "pages workers",
+}
+_SUFFIX = "|".join(f"(?:{'|'.join(second.split())})[.]{last}" for last, second in _SUFFIXES.items())
+_SITE = rf"(?:^|[.])([^.:]+[.](?:{_SUFFIX}|(?!(?:{_SUFFIX})(?::|$))[^.:]*[^.:0-9][^.:]*)(?::[0-9]*)?)$"
+
 
 @dataclass(frozen=True)
 class HostRule:
@@ -57,15 +74,20 @@ def _longest_rule(host: Column, path: Column, rules: tuple[HostRule, ...]) -> Co
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(source, target) pairs of hosts: links in the html, and ties between a host and its parent domain."""
-    linked = pages.select(_host(F.col("url")).alias("source"),
-                          F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("target"))
-    hosts = pages.select(_host(F.col("url")).alias("source")).distinct()
-    child = hosts.select("source", F.regexp_extract("source", r"^[^.]+\.([^.]+\.[^.]+\..+)$", 1).alias("target"))
+    """(source, target) pairs of hosts: links in the html, and ties between the hosts of a site and its registrable domain.
+
+    A domain that only one host belongs to ties nothing together and is left out.
+    """
+    linked = stored(pages.select(
+        _host(F.col("url")).alias("source"),
+        F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("target")).select(
+        "source", _lower(F.col("target")).alias("target")).where("source <> '' AND source <> target").distinct(), "page-links")
+    hosts = pages.select(_host(F.col("url")).alias("source")).unionByName(linked.select(F.col("target").alias("source"))).distinct()
+    placed = hosts.select("source", F.regexp_extract("source", _SITE, 1).alias("target")).where("target <> ''")
+    shared = placed.groupBy("target").agg(F.count(F.lit(1)).alias("hosts")).where("hosts > 1").select("target")
+    child = placed.join(shared, "target").where("source <> target").select("source", "target")
     return reduce(DataFrame.unionByName, [
-        linked.select("source", _lower(F.col("target")).alias("target")), child,
-        child.select(F.col("target").alias("source"), F.col("source").alias("target")),
-    ]).where("source <> '' AND target <> '' AND source <> target").distinct()
+        linked, child, child.select(F.col("target").alias("source"), F.col("source").alias("target"))]).distinct()
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.5, tolerance: float = 1e-3) -> DataFrame:

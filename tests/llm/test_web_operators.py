@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from salesmart.llm.url_trust import judge_urls
+from salesmart.llm.url_trust import HostRule, judge_urls
 from salesmart.llm.vector_search import nearest_neighbours
 from salesmart.llm.warc import SEGMENT_CHARS, read_archives, write_archives
 from salesmart.session import work_dir
@@ -33,6 +33,15 @@ def test_rules_decide_first_and_trust_decides_the_rest(spark):
     }
 
 
+def test_hosts_of_one_site_share_their_standing(spark):
+    rows = [(i, f"http://{host}/", "") for i, host in enumerate([
+        "bad.site.com", "site.com", "www.site.com", "bad.shop.co.uk", "shop.co.uk", "other.co.uk", "www.other.co.uk", "10.0.0.1", "11.0.0.1"])]
+    rules = (HostRule("bad.site.com", "/", "block"), HostRule("bad.shop.co.uk", "/", "block"), HostRule("10.0.0.1", "/", "block"))
+    got = {r["host"]: (r["verdict"], r["distrust"] > 0) for r in judge_urls(spark.createDataFrame(rows, PAGE), rules).collect()}
+    assert got["site.com"] == got["shop.co.uk"] == ("block", True) and got["www.site.com"][1]
+    assert got["other.co.uk"] == got["www.other.co.uk"] == got["11.0.0.1"] == ("allow", False)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: v.astype(np.float32).tolist() for i, v in enumerate(rng.normal(size=(400, 16)))}
