@@ -156,6 +156,14 @@ def test_licence_notices_are_found_with_their_place(texts):
     assert got == {1: [("Apache-2.0", 2)], 2: [("Apache-2.0", 0)], 3: [], 4: [], 5: []}
 
 
+def test_slightly_changed_short_notices_are_found_and_versions_told_apart(texts):
+    docs = texts({1: "Released under an MIT License.", 2: "This work is licensed under the GNU General Public License, version 2.",
+                  3: "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+                  4: "This project is licensed under the GNU Lesser General Public License, version 2.1."})
+    got = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in mark_licenses(docs).collect()}
+    assert got == {1: ["MIT"], 2: ["GPL-2.0"], 3: ["CC-BY-SA-4.0"], 4: ["LGPL-2.1"]}
+
+
 def test_quality_model_tells_junk_from_prose_without_seeing_junk_labels(texts):
     rng = random.Random(6)
     prose = lambda: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 8))) for _ in range(80)) + "."
