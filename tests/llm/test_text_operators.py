@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.bpe import TreeEncoder, encode_and_decode, read_tokenizer
 from salesmart.llm.decontamination import mark_benchmark_items
-from salesmart.llm.licenses import mark_licenses
+from salesmart.llm.licenses import LicenseIndex, common_templates, mark_licenses
 from salesmart.llm.ngram_join import join_similar
 from salesmart.llm.pii import LabelModel, certain_spans, learn_labels, mark_personal_data, mask_personal_data
 from salesmart.llm.quality import fit_quality, score_quality
@@ -164,6 +164,15 @@ def test_slightly_changed_short_notices_are_found_and_versions_told_apart(texts)
     assert got == {1: ["MIT"], 2: ["GPL-2.0"], 3: ["CC-BY-SA-4.0"], 4: ["LGPL-2.1"]}
 
 
+def test_whole_licence_texts_are_told_apart_and_first_sentences_are_not_enough():
+    whole = {t.license: t.text for t in common_templates() if len(t.text) > 600}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "CC0-1.0", "Unlicense"} <= set(whole)
+    index = LicenseIndex(common_templates())
+    found = index.find([f"some words before {text}".encode() for text in whole.values()])
+    assert [[m["license"] for m in own] for own in found] == [[name] for name in whole]
+    assert index.find([" ".join(whole["BSD-3-Clause"].split()[:20]).encode()]) == [[]]
+
+
 def test_quality_model_tells_junk_from_prose_without_seeing_junk_labels(texts):
     rng = random.Random(6)
     prose = lambda: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 8))) for _ in range(80)) + "."
