@@ -60,7 +60,7 @@ def _hash_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(terms, starts - lead) ^ (ends - starts).astype(U64))
 
 
-def _hash_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like `_hash_block` for data of any length, in blocks cut at white space so that memory stays bounded."""
     if len(data) <= 2 * SLICE_BYTES:
         return _hash_block(data)
@@ -90,7 +90,7 @@ def hash_words(texts: Sequence[bytes | None]) -> Iterator[Words]:
             last += 1
         part = [t or b"" for t in texts[first:last]]
         begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in part])])
-        starts, hashes = _hash_bytes(np.frombuffer(b"\n".join(part), dtype=np.uint8))
+        starts, hashes = hash_bytes(np.frombuffer(b"\n".join(part), dtype=np.uint8))
         yield Words(first, hashes, np.searchsorted(starts, begins))
         first = last
 
