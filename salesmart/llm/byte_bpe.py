@@ -66,16 +66,21 @@ def exact_pattern() -> str:
     return f"(?V1){pattern}"
 
 
+def _compress(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _decompress(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit integers with equal-order bytes side by side, which compresses small numbers well."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return _compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    size = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], 4 * size, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(_decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 class _Block:
@@ -103,7 +108,7 @@ class _Block:
         for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(own):
                 yield {"block": block, "bucket": int(bucket[own[0]]), "numbers": _pack(np.diff(own, prepend=0)),
-                       "data": _BETWEEN.join([words[i] for i in own])}
+                       "data": _compress(_BETWEEN.join([words[i] for i in own]))}
         first, held = 0, 0
         for last, text in enumerate(self.texts, 1):
             held += len(text)
@@ -147,7 +152,7 @@ def _encode_words(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]
         for batch in batches:
             ids, sizes = [], []
             for data in batch.column("data"):
-                words = data.as_py().split(_BETWEEN)
+                words = _decompress(data.as_py()).split(_BETWEEN)
                 for word in words:
                     if word not in known:
                         known[word] = encode(word.decode())
