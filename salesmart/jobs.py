@@ -267,7 +267,7 @@ def pseudonymised_warehouse(spark: SparkSession, data_dir: str, secret: bytes |
     can't be matched with those of any other copy.
     """
     dw = _warehouse(spark, data_dir, stored)
-    return overwrite_table(sharing.pseudonymise(dw, secret or secrets.token_bytes(32)), "shared_warehouse")
+    return overwrite_table(sharing.pseudonymise(dw, secrets.token_bytes(32) if secret is None else secret), "shared_warehouse")
 
 
 # ------------------------------------------------------------ incident questions

@@ -31,7 +31,7 @@ def customer_candidates(addresses: DataFrame | None = None, dc_lines: DataFrame
     return out.where(F.col("standard_name").isNotNull())
 
 
-def _lowest_name_zip(df: DataFrame) -> DataFrame:
+def customer_rows(df: DataFrame) -> DataFrame:
     """Per key, the (name, zip) pair lowest by code point with NULL last, as a partial aggregation."""
     packed = F.struct(
         F.col("name").isNull().alias("n0"), F.col("name").alias("name"),
@@ -47,7 +47,7 @@ def customer_dimension(addresses: DataFrame | None = None, dc_lines: DataFrame |
     The id is the SHA-256 of the key, so it never depends on load order and a
     later merge can assign it without looking at stored rows.
     """
-    best = _lowest_name_zip(customer_candidates(addresses, dc_lines))
+    best = customer_rows(customer_candidates(addresses, dc_lines))
     return best.select(F.sha2(F.col("standard_name"), 256).alias("id"), "standard_name", "name", "zip")
 
 
@@ -60,7 +60,7 @@ def merge_customers(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     incoming = candidates.select("standard_name", "name", "zip")
     current = stored.select("standard_name", "name", "zip")
-    best = _lowest_name_zip(current.unionByName(incoming))
+    best = customer_rows(current.unionByName(incoming))
     ids = stored.select("standard_name", "id")
     merged = best.join(ids, "standard_name", "left").select(
         F.coalesce("id", F.sha2(F.col("standard_name"), 256)).alias("id"), "standard_name", "name", "zip")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Values that a frequent-items summary keeps: counts are off by at most 0.02% of the rows.
+TRACKED_ITEMS = 1 << 14
 
 
 def approx_distinct_by(df: DataFrame, group: Sequence[Column | str], column: str, alias: str,
@@ -36,11 +38,12 @@ def approx_quantiles_by(df: DataFrame, group: Sequence[str], column: str, qs: Se
     return zipped.select(*group, F.col("z.q").alias("q"), F.col("z.value").alias("value"))
 
 
-def top_frequent(df: DataFrame, column: str, k: int, alias: str = "count") -> DataFrame:
-    """The k most frequent non-NULL values with their counts, ties to the lower value.
+def top_frequent(df: DataFrame, column: str, k: int, alias: str = "count", tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """About the k most frequent non-NULL values with estimated counts, from a frequent-items summary.
 
-    Counting is a distributed aggregation with map-side combine; only the
-    final k rows are ordered (each task keeps its own k before the merge).
+    The summary tracks at most `tracked` values, however many there are, and tasks merge
+    theirs. A count is off by at most 3.5 / `tracked` of all rows, so only values that
+    close to the k-th count may be missing or in its place.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(alias))
-    return counts.orderBy(F.col(alias).desc(), F.col(column).asc()).limit(k)
+    top = df.where(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias(alias))

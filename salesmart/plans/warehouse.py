@@ -39,6 +39,7 @@ from salesmart.operators.calendar import fill_rate_gaps
 from salesmart.operators.customers import customer_dimension
 from salesmart.operators.dedup import drop_copies, first_per_key
 from salesmart.operators.lines import line_totals
+from salesmart.operators.skew import spread_join
 from salesmart.sources.tables import SalesSources
 
 
@@ -126,7 +127,7 @@ def priced_headers(src: SalesSources, tags: Iterable[str] | None = None,
         orders = orders.where(~F.col("channel").isin(lot_tags) | (F.col("lot_lines") == 0))
     addresses = src.addresses.where(F.col("standard_name").isNotNull()).select(
         F.col("address_id").alias("shipping_address_id"), "standard_name", "country")
-    return orders.join(addresses, "shipping_address_id", "inner")
+    return spread_join(orders, addresses, "shipping_address_id", "id", src.orders)
 
 
 def with_order_amounts(df: DataFrame, separate_tags: Sequence[str]) -> DataFrame:

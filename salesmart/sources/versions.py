@@ -10,6 +10,8 @@ folder can lie on any storage that Spark reads.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,11 +57,21 @@ def read_latest(spark: SparkSession, location: str, schema: StructType | None =
     return reader.parquet(found[-1])
 
 
+def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The folder of each value of the partition `column` below `folder`."""
+    return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in _folders(spark, folder) if name.startswith(f"{column}=")}
+
+
 def latest_partitions(spark: SparkSession, location: str, column: str) -> dict[str, str]:
     """For each value of the partition `column`, its folder in the latest version that has it."""
     latest: dict[str, str] = {}
     for version in versions(spark, location):
-        for name in _folders(spark, version):
-            if name.startswith(f"{column}="):
-                latest[name.partition("=")[2]] = f"{version}/{name}"
+        latest |= partition_folders(spark, version, column)
     return latest
+
+
+def committed_numbers(spark: SparkSession, location: str, prefix: str) -> dict[int, str]:
+    """Committed folders of `location` named `prefix` and a number, lowest number first."""
+    root = location.rstrip("/")
+    found = {int(name.removeprefix(prefix)): f"{root}/{name}" for name in _folders(spark, root) if name.startswith(prefix)}
+    return {number: path for number, path in sorted(found.items()) if _committed(spark, path)}

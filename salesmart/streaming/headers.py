@@ -1,10 +1,9 @@
 """Streams over the late-arriving header feed: a current-state table and running daily totals.
 
 Headers arrive in `fetched_at` order, sometimes more than a year after the
-sale, and none may be dropped, so neither stream uses a watermark. Both keep
-their state in bucketed tables merged per micro-batch (see `buckets`), and
-Spark's checkpoint records which input files were processed; a restart
-resumes after the last committed batch and a replayed batch changes nothing.
+sale, and none may be dropped, so neither stream uses a watermark. Spark's
+checkpoint records which input files were processed; a restart resumes after the
+last committed batch and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.dedup import first_per_key
 from salesmart.sources.schemas import SHOP_ORDERS
-from salesmart.streaming.buckets import BUCKET, DEFAULT_BUCKETS, merge_batch, overwrite_buckets, read_buckets
+from salesmart.streaming.buckets import BUCKET, DEFAULT_BUCKETS, merge_batch, read_buckets
+from salesmart.streaming.ledger import Ledger
+from salesmart.streaming.sales import header_changes
 
 HEADER_KEY = ["channel", "sale_id"]
 HEADER_COLUMNS = [f.name for f in SHOP_ORDERS.fields]
@@ -53,41 +54,34 @@ def current_headers(spark: SparkSession, target: str) -> DataFrame:
     return stored.select(*HEADER_COLUMNS)
 
 
-# Sale-level state of the daily totals: one row per (channel, date, currency, sale).
 GROUP = ["channel", "sales_date", "currency"]
 
 
-def _lowest_per_sale(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, [*GROUP, "sale_id", BUCKET], ["id"])
+def daily_ledger(location: str) -> Ledger:
+    """Distinct sales and paid totals per channel, sale date and currency; `priced` counts the sales that have a total."""
+    return Ledger(location, GROUP, ["sales", "priced", "total"])
 
 
-def _group_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*GROUP, BUCKET).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.sum("total").cast("decimal(24,2)").alias("total_sum"),
-    )
-
-
-def start_daily_sales(feed: DataFrame, state: str, result: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                      available_now: bool = True) -> StreamingQuery:
+def start_daily_sales(feed: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running distinct sales and paid totals per (channel, sale date, currency).
 
-    Each sale counts once per group, with the total of its lowest-id copy in
-    that group. Both the sale-level state and the group results are
-    bucketed by the group, so a batch rewrites only the groups it touches.
+    Each sale counts once, through its header with the lowest id. If that header
+    arrives after other copies, the sale leaves the group they had put it in.
     """
-
-    def update(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select("channel", F.to_date("sold_at").alias("sales_date"), "currency", "sale_id", "id", "total")
-        merged = merge_batch(rows, state, GROUP, _lowest_per_sale, buckets)
-        if merged is not None:
-            overwrite_buckets(_group_totals(merged), result)
-
-    writer = feed.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    days = feed.withColumn("sales_date", F.to_date("sold_at"))
+    changes = header_changes(days, ["sales_date", "currency", "total"]).select(
+        *GROUP, F.col("change").cast("long").alias("sales"),
+        F.when(F.col("total").isNull(), 0).otherwise(F.col("change")).cast("long").alias("priced"),
+        (F.col("change") * F.coalesce("total", F.lit(0))).cast("decimal(24,2)").alias("total"))
+    ledger = daily_ledger(result)
+    writer = changes.writeStream.outputMode("update").foreachBatch(ledger.append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def daily_sales(spark: SparkSession, result: str) -> DataFrame:
-    """The running daily totals as stored after the last committed batch."""
-    return read_buckets(spark, result).select(*GROUP, "sales", "total_sum")
+    """The running daily totals as of the last complete batch; a total is NULL if no sale of the group has one."""
+    found = daily_ledger(result).read(spark)
+    if found is None:
+        return spark.createDataFrame([], "channel string, sales_date date, currency string, sales long, total_sum decimal(24,2)")
+    return found.select(*GROUP, "sales", F.when(F.col("priced") > 0, F.col("total")).alias("total_sum"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators.components import connected_components
+from salesmart.operators.sketches import TRACKED_ITEMS, top_frequent
 from salesmart.plans import buyers, marts
 from salesmart.plans import warehouse as W
 from salesmart.sources.tables import load_sales_sources, read_table
@@ -186,9 +187,18 @@ def test_net_quantiles_have_exact_rank_at_small_size(spark, tables):
         assert min(abs(k - r.q * len(xs)) for k in ranks) <= 1 + len(xs) / 10_000
 
 
-def test_top_listings_are_exact(spark, tables):
+def test_top_listings_keep_the_stated_error(spark, tables):
     lines = read_table(spark, tables, "shop_lines").select("listing_id").collect()
     counts = Counter(r.listing_id for r in lines if r.listing_id is not None)
-    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
-    got = [(r.listing_id, r.lines_est) for r in jobs.approx_top_listings(spark, tables).collect()]
-    assert sorted(got, key=lambda kv: (-kv[1], kv[0])) == expected
+    slack = 3.5 / TRACKED_ITEMS * counts.total()
+    last = sorted(counts.values(), reverse=True)[19]
+    got = {r.listing_id: r.lines_est for r in jobs.approx_top_listings(spark, tables).collect()}
+    assert len(got) == 20 and all(abs(n - counts[x]) <= slack and counts[x] >= last - 2 * slack for x, n in got.items())
+    assert {x for x, n in counts.items() if n > last + 2 * slack} <= set(got)
+
+
+def test_a_small_summary_still_finds_the_frequent_values(spark):
+    rows = spark.range(100_000).select(F.when(F.col("id") % 4 == 0, F.col("id") % 3).otherwise(F.col("id") + 10).alias("x"))
+    got = {r.x: r.n for r in top_frequent(rows, "x", 3, "n", tracked=1024).collect()}
+    assert set(got) == {0, 1, 2} and all(abs(n - 8333) <= 3.5 / 1024 * 100_000 for n in got.values())
+    assert top_frequent(rows.limit(0), "x", 3).count() == 0

@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators.skew import spread_join
 from salesmart.plans import warehouse as W
+from salesmart.plans.refresh import merge_into_customers, store_customers
 from salesmart.session import work_dir
 from salesmart.sources.rate_files import read_rates_csv
-from salesmart.sources.sinks import overwrite_table, replace_partition
+from salesmart.sources.sinks import overwrite_table, replace_partitions
 from salesmart.sources.tables import load_sales_sources
 from salesmart.sources.versions import next_version
 from salesmart.streaming.buckets import BUCKET, merge_batch, read_buckets
@@ -31,10 +33,57 @@ def test_empty_results_and_emptied_partitions_are_stored(spark):
     rows = spark.createDataFrame([(1, "DE"), (2, "FR")], "id int, channel string")
     assert overwrite_table(rows.limit(0), "by_channel", place, ["channel"]).count() == 0
     overwrite_table(rows, "by_channel", place, ["channel"])
-    left = replace_partition(rows.limit(0), "by_channel", place, "channel", "DE")
+    left = replace_partitions(rows.limit(0), "by_channel", place, "channel", ["DE"])
     assert [tuple(r) for r in left.collect()] == [(2, "FR")]
 
 
+def test_replacing_a_partition_leaves_the_files_of_others(spark):
+    place = work_dir(spark, "one-partition")
+    rows = spark.createDataFrame([(1, "DE"), (2, "FR"), (3, "it's")], "id int, channel string")
+    overwrite_table(rows, "one_partition", place, ["channel"])
+    files = lambda: {f for f in spark.table("one_partition").inputFiles() if "channel=DE" not in f}
+    before = files()
+    for _ in range(2):
+        replace_partitions(spark.createDataFrame([(9, "DE")], rows.schema), "one_partition", place, "channel", ["DE"])
+        assert files() == before and {r["id"] for r in spark.table("one_partition").collect()} == {2, 3, 9}
+    replace_partitions(spark.createDataFrame([(8, "US"), (7, "it's")], rows.schema), "one_partition", place, "channel", ["US", "it's"])
+    assert {r["id"] for r in spark.table("one_partition").collect()} == {2, 7, 8, 9}
+    # A full rewrite forgets replaced partitions and those that are gone.
+    overwrite_table(rows.where("id = 1"), "one_partition", place, ["channel"])
+    assert [tuple(r) for r in spark.table("one_partition").collect()] == [(1, "DE")]
+
+
+def test_a_small_merge_rewrites_only_the_parts_it_changes(spark):
+    place = work_dir(spark, "few-customers")
+    person = lambda *rows: spark.createDataFrame(rows, "standard_name string, name string, zip string")
+    everyone = spark.range(2000).select(F.concat(F.lit("k"), "id").alias("standard_name"), F.lit("m").alias("name"), F.lit("1").alias("zip"))
+    store_customers(everyone.withColumn("id", F.sha2("standard_name", 256)), "few_customers", place)
+    before = set(spark.table("few_customers").inputFiles())
+    merge_into_customers(person(("k5", "z", "1"), ("k5", "m", "1"), (None, "a", "1")), "few_customers", place)
+    assert set(spark.table("few_customers").inputFiles()) == before
+    merged = merge_into_customers(person(("k5", "a", None), ("new", "n", "2"), ("k6", None, "0")), "few_customers", place)
+    assert len(before - set(spark.table("few_customers").inputFiles())) <= 2 and merged.count() == 2001
+    got = {r["standard_name"]: (r["name"], r["zip"]) for r in merged.where("standard_name IN ('k5', 'k6', 'new')").collect()}
+    assert got == {"k5": ("a", None), "k6": ("m", "1"), "new": ("n", "2")}
+
+
+def test_rows_of_a_frequent_key_are_spread(spark):
+    rows = spark.range(40_000).select("id", F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 97 == 0, None).otherwise(F.col("id")).alias("k"))
+    lookup = spark.range(50_000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    joined = spread_join(rows, lookup, "k", "id", rows)
+    assert joined.count() == rows.where("k IS NOT NULL").count() == joined.where("v = 2 * k").count()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = spread_join(rows, lookup, "k", "id", rows).where("k = 7").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) == 8 and max(r["count"] for r in tasks) < 13_334 / 2
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+
+
 def test_a_merge_stopped_midway_loses_nothing(spark):
     place = work_dir(spark, "merge")
     latest = lambda rows: rows.groupBy("k", BUCKET).agg(F.max("v").alias("v"))
