@@ -259,6 +259,23 @@ def channel_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
         "shop_lines", "shop_orders", "shop_listings", "fx_rates", "gbp_rates")))
 
 
+def _item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.item_sales(*(read_table(spark, data_dir, n) for n in ("shop_lines", "shop_orders", "shop_listings")))
+
+
+def missing_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to upload: available items missing from a channel that should list them."""
+    return stock.missing_listings(read_table(spark, data_dir, "shop_listings"), _item_sales(spark, data_dir))
+
+
+def web_shop_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store `web_shop`, the catalogue of available postcards, and `web_shop_unpriced`, those without a usable price."""
+    found = stock.web_shop_catalogue(read_table(spark, data_dir, "shop_listings"), _item_sales(spark, data_dir),
+                                     read_table(spark, data_dir, "fx_rates"), read_table(spark, data_dir, "gbp_rates"))
+    overwrite_table(found.unpriced, "web_shop_unpriced")
+    return overwrite_table(found.products, "web_shop")
+
+
 def pseudonymised_warehouse(spark: SparkSession, data_dir: str, secret: bytes | None = None,
                             stored: DataFrame | None = None) -> DataFrame:
     """Write `shared_warehouse`, whose buyers carry pseudonyms made with `secret`.

@@ -59,3 +59,34 @@ SELECT item[1] AS number, item[2] AS description, count(*) AS channels,
     CAST(min(price) AS DECIMAL(14, 2)) AS lowest_price, min((price, channel))[2] AS lowest_channel,
     CAST(max(price) AS DECIMAL(14, 2)) AS highest_price, min((-price, channel))[2] AS highest_channel
 FROM prices GROUP BY item HAVING min(price) < max(price)"""
+
+_LIVE = f"""
+items AS ({_ITEMS}),
+known AS (SELECT channel, listing_id, min((number, description)) AS item FROM items
+    WHERE number IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (number, description)) = 1),
+headers AS (SELECT channel, sale_id, arg_min(sold_at, id) AS sold_at FROM shop_orders GROUP BY ALL),
+sold AS (SELECT item, max(sold_at) AS last_sold FROM shop_lines JOIN known USING (channel, listing_id) JOIN headers USING (channel, sale_id)
+    WHERE qty > 0 GROUP BY ALL),
+named AS (SELECT i.*, closed_at IS NULL AND coalesce(last_sold < listed_at, true) AS live
+    FROM items i LEFT JOIN sold s ON s.item = (i.number, i.description) WHERE number IS NOT NULL)"""
+
+MISSING_LISTINGS_SQL = f"""
+WITH {_LIVE},
+stock AS (SELECT number, description, coalesce(list_sort(list(DISTINCT channel) FILTER (closed_at IS NULL)), []) AS open_channels
+    FROM named GROUP BY ALL HAVING bool_or(live)),
+due AS (SELECT *, unnest(['FR', 'Dc', 'HIP']) AS missing FROM stock WHERE open_channels <> ['US'])
+SELECT d.number, d.description, missing AS missing_channel, open_channels,
+    (SELECT max(closed_at) FROM named n WHERE n.number = d.number AND n.description = d.description AND n.channel = missing) AS last_closed_at
+FROM due d WHERE NOT list_contains(open_channels, missing) AND (missing <> 'HIP' OR list_contains(open_channels, 'FR'))"""
+
+# The small addend makes floating point round exact halves up, as decimals do.
+WEB_SHOP_CATALOGUE_SQL = f"""
+WITH {_LIVE},
+rates AS (SELECT 'USD' AS cur, arg_max(rate, rate_date) AS rate FROM fx_rates UNION ALL SELECT 'GBP', arg_max(rate, rate_date) FROM gbp_rates
+    UNION ALL SELECT 'EUR', 1),
+priced AS (SELECT n.*, CAST(round(CAST(price AS DOUBLE) / CAST(rate AS DOUBLE) + 1e-9, 2) AS DECIMAL(14, 2)) AS price_eur
+    FROM named n JOIN rates ON cur = upper(currency) WHERE live AND price IS NOT NULL),
+first AS (SELECT number, description, min(listed_at) AS first_listed_at FROM named GROUP BY ALL
+    HAVING NOT coalesce(bool_or(lower(item_type) <> 'postcard'), false))
+SELECT number, description, title, category, price_eur, first_listed_at FROM priced JOIN first USING (number, description)
+QUALIFY row_number() OVER (PARTITION BY number, description ORDER BY channel <> 'FR', listed_at DESC, row_id) = 1"""

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 VERSION = "version="
 
@@ -35,12 +34,6 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def versions(spark: SparkSession, location: str) -> list[str]:
-    """Committed versions of the table at `location`, oldest first."""
-    root = location.rstrip("/")
-    return [f"{root}/{v}" for v in _folders(spark, root) if v.startswith(VERSION) and _committed(spark, f"{root}/{v}")]
-
-
 def next_version(spark: SparkSession, location: str) -> str:
     """A new folder for the next write, after every earlier one, committed or not."""
     root = location.rstrip("/")
@@ -48,24 +41,17 @@ def next_version(spark: SparkSession, location: str) -> str:
     return f"{root}/{VERSION}{last + 1:010d}"
 
 
-def read_latest(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """The rows of the latest committed version."""
-    found = versions(spark, location)
-    if not found:
-        raise FileNotFoundError(f"no committed version of a table at {location}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(found[-1])
-
-
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The folder of each value of the partition `column` below `folder`."""
     return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in _folders(spark, folder) if name.startswith(f"{column}=")}
 
 
-def latest_partitions(spark: SparkSession, location: str, column: str) -> dict[str, str]:
-    """For each value of the partition `column`, its folder in the latest version that has it."""
+def latest_partitions(spark: SparkSession, location: str, column: str, last: int | None = None) -> dict[str, str]:
+    """For each value of the partition `column`, its folder in the latest version that has it, up to version `last`."""
     latest: dict[str, str] = {}
-    for version in versions(spark, location):
+    for number, version in committed_numbers(spark, location, VERSION).items():
+        if last is not None and number > last:
+            break
         latest |= partition_folders(spark, version, column)
     return latest
 

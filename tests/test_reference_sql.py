@@ -73,6 +73,8 @@ CASES = {
     "stock_size_history": (jobs.stock_size_history, stock_sql.STOCK_SIZE_HISTORY_SQL),
     "largest_categories": (jobs.largest_categories, stock_sql.LARGEST_CATEGORIES_SQL),
     "channel_price_dispersion": (jobs.channel_price_dispersion, stock_sql.CHANNEL_PRICE_DISPERSION_SQL),
+    "missing_listings": (jobs.missing_listings, stock_sql.MISSING_LISTINGS_SQL),
+    "web_shop_catalogue": (jobs.web_shop_catalogue, stock_sql.WEB_SHOP_CATALOGUE_SQL),
     "monthly_buyer_cohorts": (jobs.monthly_buyer_cohorts, analytics_sql.MONTHLY_BUYER_COHORTS_SQL),
 }
 
