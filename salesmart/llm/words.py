@@ -18,7 +18,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.int64).astype(U64)
 _STEP = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(4096, _STEP, dtype=U64))
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -81,7 +81,7 @@ def hash_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_words(texts: Sequence[bytes | None]) -> Iterator[Words]:
-    """Hash the words of UTF-8 texts, a few megabytes of whole texts at a time; None counts as empty."""
+    """Hash the words of UTF-8 texts, about a quarter of a megabyte of whole texts at a time; None counts as empty."""
     first = 0
     while first < len(texts):
         last, held = first, 0
