@@ -23,6 +23,7 @@ from salesmart.llm.tables import read_corpus, stored
 from salesmart.session import work_dir
 
 END = "\r\n\r\n"
+FRAME_CHARS = 4_000_000
 SEGMENT_CHARS = 1 << 15
 CHUNK_CHARS = 1 << 13
 REVISIT_BYTES = 1000
@@ -110,10 +111,17 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            records: list[str] = []
+            held = 0
             for row in batch.itertuples(index=False):
                 number = None if pd.isna(row.page_id) else int(row.page_id)
                 target = None if pd.isna(row.target) else int(row.target)
-                yield pd.DataFrame({"value": list(_page_records(number, row.url, row.html, row.digest, target, date))})
+                records += _page_records(number, row.url, row.html, row.digest, target, date)
+                held += len(row.html)
+                if held >= FRAME_CHARS:
+                    yield pd.DataFrame({"value": records})
+                    records, held = [], 0
+            yield pd.DataFrame({"value": records}, dtype=object)
 
     marked.select("page_id", "url", "html", "digest", "target").mapInPandas(run, "value string").write.option(
         "lineSep", END).option("compression", "gzip").text(path)
