@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_corpus, stored
+from salesmart.llm.tables import membership, read_corpus, stored
 from salesmart.llm.words import U64, hash_words, mix, phrases
 from salesmart.operators.components import connected_components
 
@@ -167,29 +167,34 @@ def _sorted_groups(df: DataFrame, key: str, run: Callable, schema: str) -> DataF
 def _buckets(nodes: DataFrame) -> DataFrame:
     """(bucket, node, sketch): each set in one bucket per run, at the first split that leaves the bucket small."""
     paths = nodes.select("node", "sketch", F.posexplode("paths").alias("run", "path"))
-    rows = paths
-    bucket = F.lit(None).cast("long")
+    left, found = paths, None
     for level in range(DEPTH):
+        step = F.col("path")[level].alias("step")
         # Counted on the paths alone, so that no level repeats the joins of those before it.
-        step = paths.select(F.col("path")[level].alias(f"step{level}"))
-        large = stored(step.groupBy(f"step{level}").agg(F.count(F.lit(1)).alias(f"size{level}")).where(
-            F.col(f"size{level}") > BUCKET), "large-buckets")
-        rows = rows.withColumn(f"step{level}", F.col("path")[level]).join(large, f"step{level}", "left")
-        bucket = F.coalesce(bucket, F.when(F.col(f"size{level}").isNull(), F.col(f"step{level}")))
+        large = stored(paths.select(step).groupBy("step").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BUCKET), "large-buckets")
+        here = left.withColumn("step", F.col("path")[level])
+        # Sets in small buckets are done; only the others go on to the next split.
+        small = here.join(large, "step", "left_anti").select(F.col("step").alias("bucket"), "node", "sketch")
+        found = small if found is None else found.unionByName(small)
+        left = here.join(large, "step", "left_semi").drop("step")
     # What the last split leaves together are near copies; each run deals them out anew.
-    last = DEPTH - 1
-    parts = F.ceil(2 * F.col(f"size{last}") / BUCKET)
-    dealt = F.xxhash64(f"step{last}", F.pmod(F.xxhash64("node", "run"), parts))
-    return rows.select(F.coalesce(bucket, dealt).alias("bucket"), "node", "sketch")
+    parts = F.ceil(2 * F.col("size") / BUCKET)
+    dealt = left.withColumn("step", F.col("path")[DEPTH - 1]).join(large, "step").select(
+        F.xxhash64("step", F.pmod(F.xxhash64("node", "run"), parts)).alias("bucket"), "node", "sketch")
+    return found.unionByName(dealt)
 
 
 def _links_in_clusters(body: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFrame:
-    """(node, links, other) from comparing the full sets of each cluster, in pairs of blocks of bounded size."""
+    """(node, links, other) from comparing the full sets of each cluster, in pairs of blocks of bounded size.
+
+    Only texts in clusters are shuffled.
+    """
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     texts = stored(clusters.join(sizes, "component").join(nodes.select("node", "copies", "sample"), "node").select(
         "node", "copies", "component", "blocks", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_hash").alias("sample_hash"),
         F.pmod(F.xxhash64("node"), "blocks").alias("block")), "clustered-nodes")
-    placed = body.join(texts, F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_hash") == F.col("sample_hash"))).withColumn(
+    clustered = body.where(membership(texts, "sample_hash")(F.xxhash64("text_hash")))
+    placed = clustered.join(texts, F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_hash") == F.col("sample_hash"))).withColumn(
         "opposite", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     paired = placed.select(
         F.xxhash64("component", F.least("block", "opposite"), F.greatest("block", "opposite")).alias("pair"),

@@ -24,13 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_corpus, stored
+from salesmart.llm.tables import membership, read_corpus, stored
 from salesmart.llm.words import U64, hash_words, inside, mix, phrases, sliding_min
 
 WINDOW = 50
 ROUNDS = 2
 PHRASE = 6
-BITMAP_BITS = 2**23
 
 
 def _recompress(names: np.ndarray, owners: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,26 +140,6 @@ def _removal_rows(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.D
                             "n_removed": [r[1] for r in rows], "kept_text": [r[2].decode("utf-8", "replace") for r in rows]})
 
 
-def _membership(rows: DataFrame, column: str):
-    """A test on hashes of `column` that is true for all values in `rows` and for few others.
-
-    It is a bitmap of one megabyte at any data size; the fuller it is, the more rows
-    pass the test and go on to the exact join.
-    """
-    bit = F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS)) + 1
-    found = rows.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bits = np.zeros((BITMAP_BITS // 2**15, 4096), dtype=np.uint8)
-    for row in found.collect():
-        bits[row["bucket"] - 1] = np.frombuffer(bytes(row["bits"]), dtype=np.uint8)
-    table = np.unpackbits(bits.ravel(), bitorder="little").astype(bool)
-
-    def test(hashes: pd.Series) -> pd.Series:
-        return pd.Series(table[hashes.to_numpy() % BITMAP_BITS])
-
-    return F.pandas_udf(test, "boolean")
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) for every row of `docs` (doc_id, text).
 
@@ -177,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int
     known = probes.join(shared.select("phrase"), "phrase").groupBy("doc_id").agg(
         F.collect_set("phrase").alias("phrases"))
     known = stored(known, "shared-phrases")
-    body = body.withColumn("maybe", _membership(known, "doc_id")(F.xxhash64("doc_id")) & F.col("doc_id").isNotNull())
+    body = body.withColumn("maybe", membership(known, "doc_id")(F.xxhash64("doc_id")) & F.col("doc_id").isNotNull())
     plain = body.where("NOT maybe").select("doc_id", "body", F.lit(None).cast("array<long>").alias("repeated"))
     windows = stored(body.where("maybe").drop("maybe").join(known, "doc_id", "left").mapInPandas(
         lambda b: _window_rows(b, window, rounds), "doc_id long, body binary, high array<long>, low array<long>"),
@@ -185,7 +164,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int
     starts = windows.select("doc_id", F.explode(F.arrays_zip("high", "low")).alias("w")).select("doc_id", "w.high", "w.low")
     origin = stored(starts.groupBy("high", "low").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where(
         "origin < last").drop("last"), "repeated-windows")
-    likely = starts.where(_membership(origin, "high")(F.xxhash64("high")))
+    likely = starts.where(membership(origin, "high")(F.xxhash64("high")))
     repeated = likely.join(origin, ["high", "low"]).where("doc_id > origin").groupBy("doc_id").agg(
         F.collect_set("high").alias("repeated"))
     return plain.unionByName(windows.select("doc_id", "body").join(repeated, "doc_id", "left")).mapInPandas(
