@@ -152,8 +152,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int
     body = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "utf-8").alias("body"))
     keyed = body.where(F.col("doc_id").isNotNull())
     probes = keyed.mapInPandas(lambda b: _probe_rows(b, window, rounds), "doc_id long, phrase long")
-    shared = probes.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    known = probes.join(shared.select("phrase"), "phrase").groupBy("doc_id").agg(
+    shared = stored(probes.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("phrase"),
+                    "phrases-in-common")
+    # Most phrases occur in one document only and need not be shuffled again.
+    known = probes.where(membership(shared, "phrase")(F.xxhash64("phrase"))).join(shared, "phrase").groupBy("doc_id").agg(
         F.collect_set("phrase").alias("phrases"))
     known = stored(known, "shared-phrases")
     body = body.withColumn("maybe", membership(known, "doc_id")(F.xxhash64("doc_id")) & F.col("doc_id").isNotNull())
