@@ -36,6 +36,8 @@ BLOCK_WORDS = 400_000
 BLOCK_PLACES = 8_000_000
 CHUNK_PLACES = 250_000
 REMEMBERED_WORDS = 500_000
+# Everything shuffled or stored is compressed once at this zstd level, which costs less time than the disk it saves.
+COMPRESSION = 15
 # No UTF-8 text holds this byte, so it can separate words.
 _BETWEEN = b"\xff"
 
@@ -67,7 +69,7 @@ def exact_pattern() -> str:
 
 
 def _compress(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=COMPRESSION).compress(data, asbytes=True)
 
 
 def _decompress(packed: bytes) -> bytes:
