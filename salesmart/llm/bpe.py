@@ -29,7 +29,7 @@ from salesmart.llm.tables import read_corpus
 LEAF_CHARS = 4096
 WINDOW_CHARS = 64
 SLICE_CHARS = 1_000_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _WORD = re.compile("[^ \t-\r]+")
@@ -193,6 +193,8 @@ def encode_and_decode(docs: DataFrame, spec: str, text: str = "text") -> DataFra
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.string())],
                 names=[*[f.name for f in kept], "token_ids", "decoded_text"])
+        # Spark keeps the Python process for later tasks, which need the memory.
+        encoder.known.clear()
 
     return docs.mapInArrow(run, schema).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
