@@ -28,7 +28,7 @@ from salesmart.llm.tables import read_corpus
 
 LEAF_CHARS = 4096
 WINDOW_CHARS = 64
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 REMEMBERED_WORDS = 150_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -143,7 +143,7 @@ class TreeEncoder:
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """(token ids as little-endian unsigned 32-bit integers, decoded text) of each text.
 
-        Works on about a million characters at a time, since words take far more memory than text.
+        Works on about a quarter of a million characters at a time, since words take far more memory than text.
         """
         done, first = [], 0
         while first < len(texts):
