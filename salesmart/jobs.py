@@ -16,14 +16,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions import convert_to_eur, split_residual
+from salesmart.functions import split_residual
 from salesmart.operators import sketches
 from salesmart.operators.calendar import fill_rate_gaps, latest_sale_date, shipping_calendar
 from salesmart.operators.customers import customer_dimension
 from salesmart.operators.lines import line_totals
 from salesmart.operators.lines import lot_line_counts as lot_counts
 from salesmart.operators.lines import order_line_totals as line_value_per_sale
-from salesmart.plans import analytics, buyers, incidents, marts, operational, quality, retail, sharing, staff, stock
+from salesmart.plans import analytics, buyers, incidents, marts, operational, quality, reconciliation, retail, sharing, staff, stock
 from salesmart.plans import warehouse as W
 from salesmart.plans.refresh import refresh_warehouse_and_marts, store_warehouse
 from salesmart.session import checkpoint_root
@@ -32,6 +32,8 @@ from salesmart.sources.tables import load_sales_sources, read_table
 
 # Reporting date of the days-elapsed question, fixed so the answer is repeatable.
 INCIDENT_AS_OF = dt.date(2022, 1, 1)
+# The last month whose headers count as known when monthly sales are projected.
+LATE_HEADERS_AS_OF = dt.date(2021, 10, 31)
 # Channels of the restricted market mart.
 MARKET_CHANNELS = ("DE", "FR")
 
@@ -190,23 +192,9 @@ def split_residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every header total in EUR at the filled-forward rate of its sale day.
-
-    The filled series runs from the first to the last observation (one row
-    per day, broadcast); a sale day after the last observation takes that
-    observation's rate. The bounds come from the rate table alone, so the
-    headers are scanned once.
-    """
-    orders = read_table(spark, data_dir, "shop_orders")
-    rates = read_table(spark, data_dir, "fx_rates")
-    last = rates.agg(F.max(F.struct("rate_date", "rate"))).scalar()
-    last_date, last_rate = last.getField("rate_date"), last.getField("rate")
-    filled = fill_rate_gaps(rates, None, last_date)
-    day_rates = F.broadcast(filled.select(F.col("date").alias("sales_date"), F.col("rate").alias("day_rate")))
-    joined = orders.withColumn("sales_date", F.to_date("sold_at")).join(day_rates, "sales_date", "left")
-    rate = F.coalesce(F.col("day_rate"), F.when(F.col("sales_date") > last_date, last_rate))
-    return joined.withColumn("rate", rate).select(
-        "id", "currency", "total", "rate", convert_to_eur("total", "currency", "rate").cast("double").alias("total_eur"))
+    """Every header total in EUR at the filled-forward rate of its sale day."""
+    converted = quality.totals_in_eur(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "fx_rates"))
+    return converted.select("id", "currency", "total", "rate", F.col("total_eur").cast("double").alias("total_eur"))
 
 
 def missing_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +275,21 @@ def pseudonymised_warehouse(spark: SparkSession, data_dir: str, secret: bytes |
     return overwrite_table(sharing.pseudonymise(dw, secrets.token_bytes(32) if secret is None else secret), "shared_warehouse")
 
 
+def sale_rate_by_stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.sale_rate_by_stock_age(read_table(spark, data_dir, "shop_listings"), _item_sales(spark, data_dir),
+                                        read_table(spark, data_dir, "shop_orders"))
+
+
+def expected_monthly_sales(spark: SparkSession, data_dir: str, as_of: dt.date = LATE_HEADERS_AS_OF) -> DataFrame:
+    """Known sales per month, and how many to expect once all late headers are in."""
+    return quality.expected_monthly_sales(read_table(spark, data_dir, "shop_orders"), as_of)
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every header and line-channel row went: into the warehouse, or out by which rule."""
+    return reconciliation.warehouse_reconciliation(load_sales_sources(spark, data_dir))
+
+
 # ------------------------------------------------------------ incident questions
 
 def state_at_row_145(spark: SparkSession, data_dir: str) -> DataFrame:

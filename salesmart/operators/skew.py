@@ -19,8 +19,9 @@ def frequent_keys(rows: DataFrame, key: str) -> Column:
     return counts.select(F.transform(often, lambda t: t["item"])).scalar()
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, measured: DataFrame, spread: int = SPREAD) -> DataFrame:
-    """Inner join of `rows` with `lookup` on `key`, with the rows of frequent keys dealt over `spread` tasks.
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, measured: DataFrame, spread: int = SPREAD,
+                how: str = "inner") -> DataFrame:
+    """Inner (or `left`) join of `rows` with `lookup` on `key`, with the rows of frequent keys dealt over `spread` tasks.
 
     The frequent keys are measured in the same plan on `measured`, a table that is cheap to
     scan, such as the one that `rows` were made from. Their rows are dealt by `row_id`, which a
@@ -32,4 +33,4 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, measu
     dealt = rows.withColumn("_share", F.when(hot, F.pmod(F.xxhash64(row_id), F.lit(spread)).cast("int")).otherwise(0))
     repeated = lookup.withColumn("_hot", hot).withColumn(
         "_share", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0))))).drop("_hot")
-    return dealt.join(repeated, [key, "_share"]).drop("_share")
+    return dealt.join(repeated, [key, "_share"], how).drop("_share")

@@ -7,10 +7,13 @@ most one row per calendar day, never on the sales rows themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import display_name, identity_key, whole_days_between
+from salesmart.functions import convert_to_eur, display_name, identity_key, whole_days_between
+from salesmart.operators.calendar import fill_rate_gaps
 from salesmart.operators.dedup import drop_copies
 
 
@@ -116,3 +119,53 @@ def identity_key_audit(addresses: DataFrame, dc_lines: DataFrame) -> DataFrame:
     differs = ~F.col("standard_name").eqNullSafe(F.col("computed"))
     dc = drop_copies(dc.where(differs), "row_id")
     return shop.where(differs).unionByName(dc)
+
+
+def totals_in_eur(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Headers with `sales_date`, `rate` and `total_eur`, the total at the filled-forward rate of the sale day.
+
+    The filled series runs from the first to the last observation (one row
+    per day, broadcast); a sale day after the last observation takes that
+    observation's rate. The bounds come from the rate table alone, so the
+    headers are scanned once.
+    """
+    last = rates.agg(F.max(F.struct("rate_date", "rate"))).scalar()
+    last_date, last_rate = last.getField("rate_date"), last.getField("rate")
+    filled = fill_rate_gaps(rates, None, last_date)
+    day_rates = F.broadcast(filled.select(F.col("date").alias("sales_date"), F.col("rate").alias("day_rate")))
+    joined = orders.withColumn("sales_date", F.to_date("sold_at")).join(day_rates, "sales_date", "left")
+    rate = F.coalesce(F.col("day_rate"), F.when(F.col("sales_date") > last_date, last_rate))
+    return joined.withColumn("rate", rate).drop("day_rate").withColumn("total_eur", convert_to_eur("total", "currency", "rate"))
+
+
+def _month_number(date: str) -> Column:
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def expected_monthly_sales(orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """Sales known per channel and month by the end of `as_of`, and how many to expect in the end.
+
+    Headers arrive up to months late. From older months comes the factor by which a
+    month's count grows in each further month of waiting; a recent month's count is
+    multiplied by the factors it still has ahead. After the first aggregation there is
+    one row per channel, month and delay, so the rest is small at any number of sales.
+    """
+    after = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz")
+    last = as_of.year * 12 + as_of.month - 1
+    sales = orders.where(F.col("fetched_at") < after).groupBy("channel", "sale_id").agg(
+        F.min(F.struct("id", "sold_at"))["sold_at"].alias("sold_at"), F.min("fetched_at").alias("fetched_at"))
+    month = _month_number("sold_at")
+    cells = sales.where(month <= last).groupBy("channel", (last - month).alias("age"), F.greatest(
+        F.lit(0), _month_number("fetched_at") - month).alias("delay")).agg(F.count(F.lit(1)).alias("sales"))
+    # A sale known after `delay` months is in every later count; the count just before lacks it.
+    waits = F.when(F.col("age") > 0, F.sequence(F.greatest(F.lit(0), F.col("delay") - 1), F.col("age") - 1))
+    grown = cells.where("greatest(0, delay - 1) < age").select("channel", "sales", "delay", F.explode(waits).alias("age")).groupBy("channel", "age").agg(
+        F.sum("sales").alias("later"), F.sum(F.when(F.col("delay") <= F.col("age"), F.col("sales"))).alias("sooner"))
+    factors = grown.select("channel", "age", F.coalesce(F.col("later") / F.col("sooner"), F.lit(1.0)).alias("factor"))
+    known = cells.groupBy("channel", "age").agg(F.sum("sales").alias("known"))
+    months = known.groupBy("channel").agg(F.explode(F.sequence(F.lit(0), F.max("age"))).alias("age"))
+    ahead = Window.partitionBy("channel").orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, 0)
+    count = F.coalesce("known", F.lit(0)).cast("long")
+    return months.join(known, ["channel", "age"], "left").join(factors, ["channel", "age"], "left").select(
+        "channel", F.add_months(F.lit(as_of.replace(day=1)), -F.col("age")).alias("sales_month"), count.alias("known_sales"),
+        (count * F.product(F.coalesce("factor", F.lit(1.0))).over(ahead)).alias("expected_sales"))

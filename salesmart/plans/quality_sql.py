@@ -123,3 +123,43 @@ STAFF_CHECKS_CTE = """checked AS (
 STAFF_KEY_VIOLATIONS_SQL = f"WITH {STAFF_CHECKS_CTE}\nSELECT row_no, id, reason FROM verdicts WHERE reason IS NOT NULL"
 
 STAFF_VALIDATED_WRITE_SQL = f"WITH {STAFF_CHECKS_CTE}\nSELECT id, emplyee_name FROM verdicts WHERE reason IS NULL"
+
+# Months are numbered from year 0; 24261 is October 2021.
+EXPECTED_MONTHLY_SALES_SQL = """
+WITH firsts AS (SELECT channel, sale_id, arg_min(sold_at, id) AS s, min(fetched_at) AS f
+    FROM shop_orders WHERE fetched_at < DATE '2021-11-01' GROUP BY ALL),
+sales AS (SELECT channel, year(s) * 12 + month(s) - 1 AS m, year(f) * 12 + month(f) - 1 AS got FROM firsts WHERE s < DATE '2021-11-01'),
+months AS (SELECT channel, unnest(range(min(m), 24262)) AS m FROM sales GROUP BY channel),
+factors AS (
+    SELECT channel, k, count(*) FILTER (greatest(got - m, 0) <= k) AS sooner, count(*) FILTER (greatest(got - m, 0) <= k + 1) AS later
+    FROM sales, range(0, 600) AS waits(k) WHERE m + k + 1 <= 24261 GROUP BY ALL)
+SELECT channel, make_date(m // 12, m % 12 + 1, 1) AS sales_month, known AS known_sales, known * growth AS expected_sales
+FROM (SELECT *, (SELECT count(*) FROM sales s WHERE s.channel = n.channel AND s.m = n.m) AS known,
+    coalesce((SELECT product(later / sooner) FROM factors f
+        WHERE f.channel = n.channel AND k >= 24261 - n.m AND sooner > 0), 1) AS growth FROM months n)"""
+
+WAREHOUSE_RECONCILIATION_SQL = f"""
+WITH {LINE_TOTALS_CTE}, eur AS ({CONVERT_ORDER_TOTALS_SQL}),
+headers AS (
+    SELECT o.*, rate, total_eur, CAST(sold_at AS DATE) AS day, address_id, standard_name, country, n_lines, b, q, lots,
+        row_number() OVER (PARTITION BY o.channel, o.sale_id ORDER BY o.id) AS copy,
+        b + CASE WHEN o.channel = 'HIP' OR o.total < b THEN o.total - b ELSE 0 END AS net
+    FROM shop_orders o JOIN eur USING (id) LEFT JOIN line_totals l ON l.channel = o.channel AND l.sale_id = o.sale_id
+    LEFT JOIN shop_addresses ON address_id = shipping_address_id),
+ruled AS (
+    SELECT *, CASE WHEN copy > 1 THEN 'resent' WHEN address_id IS NULL THEN 'no_address' WHEN n_lines IS NULL THEN 'no_lines'
+        WHEN standard_name IS NULL THEN 'no_buyer' WHEN NOT day {WINDOW} THEN 'outside_period'
+        WHEN channel <> 'US' AND lots > 0 THEN 'lot' WHEN net > 2 THEN 'kept' ELSE 'too_small' END AS rule FROM headers),
+twins AS (
+    SELECT *, row_number() OVER (PARTITION BY rule, channel, standard_name, country, total, CASE WHEN channel = 'HIP' THEN postage END,
+        b, q, currency, rate, {shipping_day_sql('day')}) AS twin FROM ruled),
+dc AS (SELECT *, CAST(sold_at AS DATE) AS day, row_number() OVER (PARTITION BY line_id) AS copy FROM dc_lines),
+dc_ruled AS (
+    SELECT *, CASE WHEN copy > 1 THEN 'resent' WHEN standard_name IS NULL THEN 'no_buyer'
+        WHEN NOT day {WINDOW} THEN 'outside_period' END AS rule FROM dc),
+dc_orders AS (SELECT *, sum(price * qty) OVER (PARTITION BY rule, standard_name, {shipping_day_sql('day')}) AS net FROM dc_ruled),
+fates AS (
+    SELECT channel, CASE WHEN rule = 'kept' AND twin > 1 THEN 'identical' ELSE rule END AS outcome, total_eur AS value FROM twins
+    UNION ALL
+    SELECT 'Dc', coalesce(rule, CASE WHEN net > 2 THEN 'kept' ELSE 'too_small' END), CAST(price * qty AS DOUBLE) FROM dc_orders)
+SELECT channel, outcome, count(*) AS records, sum(value) AS value_eur FROM fates GROUP BY ALL"""

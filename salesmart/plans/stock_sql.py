@@ -90,3 +90,20 @@ first AS (SELECT number, description, min(listed_at) AS first_listed_at FROM nam
     HAVING NOT coalesce(bool_or(lower(item_type) <> 'postcard'), false))
 SELECT number, description, title, category, price_eur, first_listed_at FROM priced JOIN first USING (number, description)
 QUALIFY row_number() OVER (PARTITION BY number, description ORDER BY channel <> 'FR', listed_at DESC, row_id) = 1"""
+
+
+SALE_RATE_BY_STOCK_AGE_SQL = f"""
+WITH {_LIVE},
+sales AS (SELECT item, sold_at FROM shop_lines JOIN known USING (channel, listing_id) JOIN headers USING (channel, sale_id) WHERE qty > 0),
+final AS (SELECT max(sold_at) AS e FROM shop_orders),
+stock AS (SELECT (number, description) AS item, min(lower(category)) AS category, min(listed_at) AS since,
+    CASE WHEN bool_or(closed_at IS NULL) THEN any_value(e) ELSE greatest(min(listed_at), least(max(closed_at), any_value(e))) END AS until
+    FROM items, final WHERE number IS NOT NULL GROUP BY number, description HAVING min(listed_at) <= any_value(e)),
+fate AS (SELECT *, (SELECT min(sold_at) FROM sales s WHERE s.item = stock.item AND sold_at >= since) AS sold_at FROM stock),
+aged AS (SELECT category, sold_at IS NOT NULL AS sold,
+    CAST(epoch_us(coalesce(sold_at, until)) - epoch_us(since) AS BIGINT) // (30 * 86400000000) AS age FROM fate),
+periods AS (SELECT category, unnest(range(0, max(age) + 1)) AS period FROM aged GROUP BY category),
+rates AS (SELECT p.category, period, count(*) AS in_stock, count(*) FILTER (sold AND age = period) AS sold
+    FROM periods p JOIN aged a ON a.category IS NOT DISTINCT FROM p.category AND age >= period GROUP BY ALL)
+SELECT category, period, in_stock, sold, sold / in_stock AS sale_rate,
+    product(1 - sold / in_stock) OVER (PARTITION BY category ORDER BY period) AS unsold_share FROM rates"""

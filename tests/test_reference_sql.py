@@ -75,6 +75,9 @@ CASES = {
     "channel_price_dispersion": (jobs.channel_price_dispersion, stock_sql.CHANNEL_PRICE_DISPERSION_SQL),
     "missing_listings": (jobs.missing_listings, stock_sql.MISSING_LISTINGS_SQL),
     "web_shop_catalogue": (jobs.web_shop_catalogue, stock_sql.WEB_SHOP_CATALOGUE_SQL),
+    "sale_rate_by_stock_age": (jobs.sale_rate_by_stock_age, stock_sql.SALE_RATE_BY_STOCK_AGE_SQL),
+    "expected_monthly_sales": (jobs.expected_monthly_sales, quality_sql.EXPECTED_MONTHLY_SALES_SQL),
+    "warehouse_reconciliation": (jobs.warehouse_reconciliation, quality_sql.WAREHOUSE_RECONCILIATION_SQL),
     "monthly_buyer_cohorts": (jobs.monthly_buyer_cohorts, analytics_sql.MONTHLY_BUYER_COHORTS_SQL),
 }
 
