@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read_corpus, stored
@@ -28,7 +28,12 @@ SEGMENT_CHARS = 1 << 15
 CHUNK_CHARS = 1 << 13
 REVISIT_BYTES = 1000
 _HTTP = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked{END}"
-_RECORD = ("page_id long, record_type string, record_id string, origin_id string, segment int, total_length long, "
+# Pages below this length are one record with one chunk, which Spark's string functions write.
+SHORT_CHARS = SEGMENT_CHARS - 1024
+# Records that hold no page.
+_OTHER_TYPES = ("warcinfo", "request", "metadata", "conversion")
+_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RECORD = ("page_id long, url string, record_type string, record_id string, origin_id string, segment int, total_length long, "
            "refers_to long, digest string, block binary")
 
 
@@ -38,17 +43,25 @@ def _chunked(text: str) -> str:
     return "".join(f"{len(p.encode()):x}\r\n{p}\r\n" for p in parts) + f"0{END}"
 
 
-def _unchunked(block: bytes) -> bytes:
-    """The payload of an HTTP response with a chunked body."""
-    at, parts = block.index(b"\r\n\r\n") + 4, []
-    while size := int(block[at:(start := block.index(b"\r\n", at) + 2) - 2], 16):
-        parts.append(block[start:start + size])
-        if block[start + size:start + size + 2] != b"\r\n":
+def _unchunked(body: bytes) -> bytes:
+    """The payload of a chunked HTTP body."""
+    at, parts = 0, []
+    while size := int(body[at:(start := body.index(b"\r\n", at) + 2) - 2].partition(b";")[0], 16):
+        parts.append(body[start:start + size])
+        if body[start + size:start + size + 2] != b"\r\n":
             raise ValueError("a chunk does not end where its length says")
         at = start + size + 2
     return b"".join(parts)
 
 
+def _body(block: bytes) -> bytes:
+    """The payload of a response: the HTTP body without chunked framing, or the whole block of other protocols."""
+    if not block.startswith(b"HTTP/"):
+        return block
+    head, _, body = block.partition(b"\r\n\r\n")
+    return _unchunked(body) if re.search(rb"(?im)^transfer-encoding:.*\bchunked\b", head) else body
+
+
 def _record(fields: dict[str, object], block: str) -> str:
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
     return f"WARC/1.1\r\n{head}Content-Length: {len(block.encode())}\r\n\r\n{block}"
@@ -73,15 +86,10 @@ def _segments(block: str) -> list[str]:
     return parts
 
 
-def _page_records(page_id: int | None, url: str | None, html: str, digest: str, target: int | None, date: str) -> Iterator[str]:
-    """The records of one page: a revisit without payload, or a response in one or more segments."""
+def _long_page(page_id: int | None, url: str | None, html: str, digest: str, date: str) -> Iterator[str]:
+    """The response of one page in one or more segments."""
     first = f"<urn:uuid:{uuid.uuid4()}>"
-    named = {"WARC-Date": date, "WARC-Target-URI": re.sub(r"\s", "%20", url or "") or None, "X-Page-ID": page_id,
-             "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()}
-    if target is not None:
-        yield _record({"WARC-Type": "revisit", "WARC-Record-ID": first, **named, "X-Refers-To-Page-ID": target,
-                       "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}, "")
-        return
+    named = {"WARC-Date": date, "WARC-Target-URI": url, "X-Page-ID": page_id, "WARC-Payload-Digest": digest}
     block = _HTTP + _chunked(html)
     parts = _segments(block)
     for number, part in enumerate(parts, 1):
@@ -95,6 +103,28 @@ def _page_records(page_id: int | None, url: str | None, html: str, digest: str,
         yield _record({**own, **split}, part)
 
 
+def _base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 as archives state it: `sha1:` and base 32, in which 5 hexadecimal digits make 4."""
+    part = lambda start, size: F.lpad(F.conv(F.substring(digest, start, size), 16, 32), size * 4 // 5, "0")
+    digits = F.translate(F.concat(part(1, 15), part(16, 15), part(31, 10)),
+                         "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.concat(F.lit("sha1:"), digits)
+
+
+def _short_record(date: str) -> Column:
+    """The record of a page that is short or a revisit; revisits have no payload."""
+    line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
+    revisit, size = F.col("target").isNotNull(), F.octet_length("html")
+    chunk = F.when(size > 0, F.concat(F.hex(size), F.lit("\r\n"), "html", F.lit("\r\n"))).otherwise("")
+    block = F.when(revisit, "").otherwise(F.concat(F.lit(_HTTP), chunk, F.lit(f"0{END}")))
+    return F.concat(
+        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))), line("WARC-Date", F.lit(date)),
+        line("WARC-Target-URI", F.col("url")), line("X-Page-ID", F.col("page_id")), line("WARC-Payload-Digest", F.col("digest")),
+        line("X-Refers-To-Page-ID", F.col("target")), line("WARC-Profile", F.when(revisit, _REVISIT_PROFILE)),
+        line("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
+
+
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write every row of `pages` (page_id, url, html) to gzipped WARC files in the new folder `path`.
 
@@ -102,8 +132,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     page_id is a response and the others are revisits of it; repeated rows with that
     id are responses too. NULL html is an empty payload, NULL urls have no target field.
     """
-    full = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
-        "digest", F.sha1(F.encode("html", "utf-8")))
+    full = pages.select(
+        F.col("page_id").cast("long"), F.nullif(F.regexp_replace("url", r"(?U)\s", "%20"), F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "digest", _base32(F.sha1(F.encode("html", "utf-8"))))
     groups = stored(full.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest").agg(
         F.max("page_id").alias("target"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies"), "equal-pages")
     marked = full.join(groups, "digest", "left").withColumn(
@@ -115,15 +146,16 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
             held = 0
             for row in batch.itertuples(index=False):
                 number = None if pd.isna(row.page_id) else int(row.page_id)
-                target = None if pd.isna(row.target) else int(row.target)
-                records += _page_records(number, row.url, row.html, row.digest, target, date)
+                records += _long_page(number, row.url, row.html, row.digest, date)
                 held += len(row.html)
                 if held >= FRAME_CHARS:
                     yield pd.DataFrame({"value": records})
                     records, held = [], 0
             yield pd.DataFrame({"value": records}, dtype=object)
 
-    marked.select("page_id", "url", "html", "digest", "target").mapInPandas(run, "value string").write.option(
+    short = F.col("target").isNotNull() | (F.length("html") < SHORT_CHARS)
+    long_pages = marked.where(~short).select("page_id", "url", "html", "digest").mapInPandas(run, "value string")
+    marked.where(short).select(_short_record(date).alias("value")).unionByName(long_pages).write.option(
         "lineSep", END).option("compression", "gzip").text(path)
 
 
@@ -131,11 +163,15 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Put the pieces between double line breaks together into records, by each record's Content-Length."""
     fields: dict[str, str] | None = None
     parts: list[bytes] = []
-    missing = 0
+    missing, odd = 0, False
     for batch in batches:
         rows = []
         for piece in batch["value"]:
             piece = bytes(piece)
+            if odd:  # the rest of the separator after a block that ended in a line break
+                piece, odd = piece.removeprefix(b"\r\n"), False
+                if not piece:
+                    continue
             if fields is None:
                 version, *lines = piece.decode("utf-8").split("\r\n")
                 if not version.startswith("WARC/"):
@@ -145,17 +181,20 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             parts.append(piece)
             missing -= len(piece) + (4 if len(parts) > 1 else 0)
+            if missing == 2:  # the block's last line break was taken for the first half of the separator
+                parts[-1] += b"\r\n"
+                missing, odd = 0, True
             if missing < 0:
                 raise ValueError(f"record {fields.get('warc-record-id')} is longer than its Content-Length")
             if missing == 0:
                 number = lambda name: int(fields[name]) if name in fields else None
-                digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-                rows.append((number("x-page-id"), fields["warc-type"], fields["warc-record-id"],
+                digest = re.match(r"sha1:([A-Z2-7]{32})$", fields.get("warc-payload-digest", ""))
+                rows.append((number("x-page-id"), fields.get("warc-target-uri"), fields["warc-type"], fields["warc-record-id"],
                              fields.get("warc-segment-origin-id", fields["warc-record-id"]), number("warc-segment-number"),
                              number("warc-segment-total-length"), number("x-refers-to-page-id"),
-                             base64.b32decode(digest).hex() if digest else None, b"\r\n\r\n".join(parts)))
+                             base64.b32decode(digest[1]).hex() if digest else None, b"\r\n\r\n".join(parts)))
                 fields = None
-        frame = pd.DataFrame(rows, columns=["page_id", "record_type", "record_id", "origin_id", "segment", "total_length",
+        frame = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "record_id", "origin_id", "segment", "total_length",
                                             "refers_to", "digest", "block"])
         yield frame.astype({"page_id": "Int64", "segment": "Int32", "total_length": "Int64", "refers_to": "Int64"})
     if fields is not None:
@@ -163,7 +202,7 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _payload(blocks: pd.Series) -> pd.DataFrame:
-    payloads = [None if b is None else _unchunked(bytes(b)) for b in blocks]
+    payloads = [None if b is None else _body(bytes(b)) for b in blocks]
     return pd.DataFrame({"payload": payloads, "digest": [None if p is None else hashlib.sha1(p).hexdigest() for p in payloads]})
 
 
@@ -180,23 +219,26 @@ def _joined(segments: pd.Series, total: pd.Series) -> pd.Series:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """(page_id, record_type, refers_to, digest, payload) of every page in the archives at `path`.
+    """(page_id, url, record_type, refers_to, digest, payload) of every page in the gzipped archives at `path`.
 
-    Revisits have no payload; their digest is the one that the record states. A
-    damaged record, or one with a missing segment, raises an error.
+    Archives of other writers are read too; they have no page_id and refers_to. Payloads
+    are bytes in the page's own encoding. Revisits have no payload; their digest is
+    the one that the record states. Requests, metadata and the like are left out. A
+    damaged record, or one with a missing segment, raises an error; no archives give no rows.
     """
-    records = spark.read.option("lineSep", END).text(path).select(F.encode("value", "utf-8").alias("value")).mapInPandas(
-        _parse, _RECORD)
-    whole = records.where("segment IS NULL").select("page_id", "record_type", "refers_to", "digest", "block")
+    records = spark.read.option("lineSep", END).text(path).select(F.col("value").cast("binary")).mapInPandas(_parse, _RECORD)
+    columns = ["page_id", "url", "record_type", "refers_to", "digest", "block"]
+    whole = records.where("segment IS NULL").select(*columns)
     split = records.where("segment IS NOT NULL").groupBy("origin_id").agg(
-        F.max("page_id").alias("page_id"), F.max("total_length").alias("total"),
-        F.max("digest").alias("digest"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("segments"))
-    together = split.select("page_id", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"),
-                            "digest", F.pandas_udf(_joined, "binary")("segments", "total").alias("block"))
-    body = F.when(F.col("record_type") == "response", F.col("block"))
-    return whole.unionByName(together).withColumn(
+        *[F.max(c).alias(c) for c in ("page_id", "url", "refers_to", "digest")], F.max("total_length").alias("total"),
+        F.min_by("record_type", "segment").alias("record_type"),
+        F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("segments"))
+    together = split.withColumn("block", F.pandas_udf(_joined, "binary")("segments", "total")).withColumn(
+        "record_type", F.when(F.col("record_type") == "continuation", "response").otherwise(F.col("record_type")))
+    body = F.when(F.col("record_type") != "revisit", F.col("block"))
+    return whole.unionByName(together.select(*columns)).where(~F.col("record_type").isin(*_OTHER_TYPES)).withColumn(
         "body", F.pandas_udf(_payload, "payload binary, digest string")(body)).select(
-        "page_id", "record_type", "refers_to", F.coalesce("body.digest", "digest").alias("digest"), "body.payload")
+        "page_id", "url", "record_type", "refers_to", F.coalesce("body.digest", "digest").alias("digest"), "body.payload")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

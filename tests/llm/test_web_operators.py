@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -97,3 +98,23 @@ def test_a_missing_segment_is_an_error(spark):
     spark.createDataFrame([(r,) for r in records], "value string").coalesce(1).write.option("lineSep", "\r\n\r\n").text(path)
     with pytest.raises(Exception, match="do not make up"):
         read_archives(spark, path).collect()
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # Made-up records: a file header, a request, a Latin-1 page, a page that ends in a line break, and a chunked one.
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    blocks = [("warcinfo", b"software: made up\r\n"), ("request", b"GET / HTTP/1.1\r\n\r\n"),
+              ("response", http + b"\r\n" + "caf\xe9".encode("latin-1")), ("response", http + b"\r\n<p>\r\n"),
+              ("response", http + b"transfer-encoding: chunked\r\n\r\n3;x=1\r\nabc\r\n0\r\n\r\n"), ("response", http + b"\r\nend\r\n")]
+    with open(tmp_path / "a.warc.gz", "wb") as f:
+        for number, (kind, block) in enumerate(blocks):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{number}>\r\nWARC-Target-URI: http://{number}/\r\nContent-Length: {len(block)}"
+            f.write(gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"))
+    got = {r["url"]: bytes(r["payload"]) for r in read_archives(spark, str(tmp_path)).collect()}
+    assert got == {"http://2/": b"caf\xe9", "http://3/": b"<p>\r\n", "http://4/": b"abc", "http://5/": b"end\r\n"}
+
+
+def test_no_pages_make_no_records(spark):
+    path = work_dir(spark, "empty-archive")
+    write_archives(spark.createDataFrame([], PAGE), path)
+    assert read_archives(spark, path).count() == 0
