@@ -1,7 +1,9 @@
 """Find licence notices in documents, whole or slightly changed.
 
-Whole licence texts are found by three-word fingerprints, short notices by single
-words, chosen so that any text at the stated coverage has one. These pick the
+Whole licence texts are found by winnowed three-word fingerprints: of every two
+neighbouring phrases the one with the smaller hash counts, in templates and
+documents alike, so a run of four shared words always shares one. Short notices are
+found by single words, chosen so that any text at the stated coverage has one. These pick the
 templates to try and where; a banded alignment of words then measures how much of
 the template is there. Of overlapping matches, the best one counts.
 """
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read_corpus
-from salesmart.llm.words import U64, hash_words, inside, phrases
+from salesmart.llm.words import U64, hash_words, inside, phrases, sliding_min
 
 PHRASE_WORDS = 3
+WINNOW_PHRASES = 2
 SHORT_WORDS = 20
 BAND = 8
 COVERAGE = 0.8
@@ -79,7 +82,8 @@ def common_templates() -> list[Template]:
 
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-_MARKS = b".,;:'\"()!"
+# Left out of words: punctuation, and the marks that begin comment lines in source code.
+_MARKS = b".,;:'\"()!#*/%<>|-"
 _MATCH = "array<struct<license:string,coverage:double,first_word:int,last_word:int>>"
 
 
@@ -108,8 +112,17 @@ def _hashes(texts: list[str]) -> list[np.ndarray]:
             for a, b in zip(words.offsets, words.offsets[1:])]
 
 
+def _winnow(values: np.ndarray) -> np.ndarray:
+    """True where a phrase has the smallest hash of any window of WINNOW_PHRASES neighbours."""
+    low = sliding_min(values, WINNOW_PHRASES)
+    chosen = np.zeros(len(values), dtype=bool)
+    for shift in range(WINNOW_PHRASES):
+        chosen[shift:shift + len(low)] |= values[shift:shift + len(low)] == low
+    return chosen
+
+
 class LicenseIndex:
-    """Places of the phrases of long templates, and of a few words of short ones."""
+    """Places of the winnowed phrases of long templates, and of a few words of short ones."""
 
     def __init__(self, templates: list[Template]) -> None:
         self.names = [t.license for t in templates]
@@ -120,8 +133,9 @@ class LicenseIndex:
         often = Counter(w for own in self.words for w in set(own.tolist()))
         for number, own in enumerate(self.words):
             if len(own) >= SHORT_WORDS:
-                for at, value in enumerate(phrases(own, PHRASE_WORDS).tolist()):
-                    self.places[value].append((number, at))
+                values = phrases(own, PHRASE_WORDS)
+                for at in np.flatnonzero(_winnow(values)).tolist():
+                    self.places[int(values[at])].append((number, at))
                 continue
             # A match has every required word, or else lacks so few words that one of the rarest is there.
             rare = sorted(range(len(own)), key=lambda i: (int(own[i]) not in self.required[number], often[int(own[i])], i))
@@ -135,11 +149,12 @@ class LicenseIndex:
             values, tries = phrases(words.hashes, PHRASE_WORDS), defaultdict(set)
             hits: Counter[tuple[int, int, int]] = Counter()
             at = inside(words.offsets, PHRASE_WORDS)
+            at = at[_winnow(values)[at]]
             for text, place, value in self._known(values, at, words.offsets, self.known[0]):
                 hits.update({(text, number, (place - start) // BAND * BAND + BAND // 2) for number, start in self.places[value]})
             for (text, number, shift), count in hits.items():
-                # At the stated coverage four in ten phrases are whole, on three neighbouring diagonals at most.
-                if 8 * count >= len(self.words[number]) - 16:
+                # At the stated coverage one winnowed phrase in ten words is whole, on three neighbouring diagonals at most.
+                if 30 * count >= len(self.words[number]) - 30:
                     tries[text].add((number, shift))
             for text, place, value in self._known(words.hashes, np.arange(len(words.hashes)), words.offsets, self.known[1]):
                 first = int(words.offsets[text])
@@ -180,8 +195,9 @@ def mark_licenses(docs: DataFrame, templates: dict[str, str] | None = None, colu
     """Add the licence notices in each document, as an array of (license, coverage, first_word, last_word).
 
     A notice is reported if at least 80% of its words occur in order, close
-    together. Case and common punctuation are ignored, and words are counted from 0
-    without them. Of overlapping notices only the best match is reported. NULL and empty texts have none. `column` replaces a column of that name.
+    together. Case, common punctuation and comment marks are ignored, and words are counted
+    from 0 without them. Of overlapping notices only the best match is reported. NULL and empty
+    texts have none, and an empty table stays empty. `column` replaces a column of that name.
     """
     index = LicenseIndex([Template(*t) for t in templates.items()] if templates else common_templates())
 

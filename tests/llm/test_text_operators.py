@@ -173,6 +173,22 @@ def test_whole_licence_texts_are_told_apart_and_first_sentences_are_not_enough()
     assert index.find([" ".join(whole["BSD-3-Clause"].split()[:20]).encode()]) == [[]]
 
 
+def test_licence_texts_in_source_comments_are_found():
+    whole = {t.license: t.text for t in common_templates() if len(t.text) > 600}
+    index = LicenseIndex(common_templates())
+    for mark in ("#", " *", "//", "--", ";;", "%"):
+        found = index.find([f"code\n{mark} ".encode() + f"\n{mark} ".join(text.splitlines()).encode() for text in whole.values()])
+        assert [[m["license"] for m in own] for own in found] == [[name] for name in whole], mark
+
+
+def test_licence_texts_with_one_word_in_six_changed_are_found():
+    whole = {t.license: t.text.split() for t in common_templates() if t.license in ("MIT", "ISC", "Zlib", "BSD-2-Clause") and len(t.text) > 600}
+    index = LicenseIndex(common_templates())
+    for first in range(6):
+        changed = [" ".join("changed" if i % 6 == first else w for i, w in enumerate(own)).encode() for own in whole.values()]
+        assert [[m["license"] for m in own] for own in index.find(changed)] == [[name] for name in whole]
+
+
 def test_quality_model_tells_junk_from_prose_without_seeing_junk_labels(texts):
     rng = random.Random(6)
     prose = lambda: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 8))) for _ in range(80)) + "."
