@@ -1,16 +1,13 @@
-"""Keyed merges of micro-batches into a hash-bucketed parquet table.
+"""Stored tables in hash buckets, of which a write replaces only some.
 
-A stored table is split into `buckets` folders by a hash of its bucket
-columns. Merging a batch reads only the buckets the batch touches, combines
-stored and new rows with an idempotent rule (e.g. "latest row per key"), and writes
-those buckets as a new version beside the old ones. Each bucket is read from
-the latest committed version that has it, so a stop at any point loses nothing,
-and replaying a batch gives the same table.
+A table is split into `buckets` folders by a hash of its bucket columns. New contents
+of some buckets are written as a new version beside the old ones. Each bucket is read
+from the latest committed version that has it, so a stop at any point loses nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,22 +41,3 @@ def read_buckets(spark: SparkSession, location: str, schema: StructType | None =
 def overwrite_buckets(df: DataFrame, location: str) -> None:
     """Store new versions of the buckets present in `df`; other buckets keep theirs."""
     df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(next_version(df.sparkSession, location))
-
-
-def merge_batch(batch: DataFrame, location: str, bucket_columns: Sequence[str],
-                combine: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
-    """Merge a batch into the bucketed table at `location`; return the rewritten buckets' rows.
-
-    `combine` maps stored-plus-new rows (with the bucket column) to the rows
-    to keep; it must be idempotent so that a replayed batch changes nothing.
-    The list of touched buckets has at most `buckets` entries.
-    """
-    spark = batch.sparkSession
-    tagged = with_bucket(batch, bucket_columns, buckets)
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return None
-    stored = read_buckets(spark, location, tagged.schema, touched)
-    rows = tagged if stored is None else stored.select(*tagged.columns).unionByName(tagged)
-    overwrite_buckets(combine(rows), location)
-    return read_buckets(spark, location, tagged.schema, touched)

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.operators.dedup import first_per_key
 from salesmart.sources.schemas import SHOP_ORDERS
-from salesmart.streaming.buckets import BUCKET, DEFAULT_BUCKETS, merge_batch, read_buckets
-from salesmart.streaming.ledger import Ledger
+from salesmart.streaming.ledger import LatestRows, Ledger
 from salesmart.streaming.sales import header_changes
 
 HEADER_KEY = ["channel", "sale_id"]
@@ -28,30 +26,26 @@ def header_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
             .option("latestFirst", "false").parquet(path))
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """One row per sale: greatest fetched_at, ties to the greatest id."""
-    return first_per_key(rows, [*HEADER_KEY, *([BUCKET] if BUCKET in rows.columns else [])],
-                         ["fetched_at", "id"], descending=True)
+def header_table(location: str) -> LatestRows:
+    """One header per sale: the last fetched, ties to the greatest id."""
+    return LatestRows(location, HEADER_KEY, ["fetched_at", "id"])
 
 
-def start_header_upsert(feed: DataFrame, target: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                        available_now: bool = True) -> StreamingQuery:
-    """Upsert each micro-batch into the keyed target: a newer arrival replaces the stored row."""
+def start_header_upsert(feed: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Upsert each micro-batch into the keyed target: a newer arrival replaces the stored row.
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch.select(*HEADER_COLUMNS), target, HEADER_KEY, _latest, buckets)
-
-    writer = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    A batch appends its own rows; what they replace is left out when the table is read.
+    """
+    table = header_table(target)
+    writer = feed.select(*HEADER_COLUMNS).writeStream.foreachBatch(table.append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_headers(spark: SparkSession, target: str) -> DataFrame:
     """The current-state header table: one row per (channel, sale_id)."""
-    stored = read_buckets(spark, target, SHOP_ORDERS)
-    if stored is None:
-        return spark.createDataFrame([], SHOP_ORDERS)
-    return stored.select(*HEADER_COLUMNS)
+    stored = header_table(target).read(spark)
+    return spark.createDataFrame([], SHOP_ORDERS) if stored is None else stored.select(*HEADER_COLUMNS)
 
 
 GROUP = ["channel", "sales_date", "currency"]

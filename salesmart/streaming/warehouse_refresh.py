@@ -1,17 +1,17 @@
 """Keep the stored warehouse current while headers and line-channel rows arrive late.
 
 Both feeds are streams; addresses, item lines and rates are read as they
-are. Each micro-batch is first landed (one folder per batch id, overwritten
-on replay), then only the warehouse slices it can change are recomputed:
+are. What arrives is laid out by warehouse slice (channel and shipping day), and
+only the slices that a micro-batch changes are recomputed, from their own folders:
 
-* a header batch affects every (channel, shipping day) holding a copy of one
-  of its sales, since a lower-id copy can move a sale to another day;
+* of a sale, the header with the lowest id counts. The stream's state knows it, so
+  a header batch states which slices a sale enters and which it leaves;
 * a line-channel batch affects its own shipping days, plus every slice
   whose customer display name changes because the batch brought a lower
   (name, zip) for a key.
 
 The affected slices (at most channels x days, a bounded set) are rebuilt with
-the batch plan over everything landed so far and replace their rows in
+the batch plan over what has landed in them and replace their rows in
 place, in hash buckets of (channel, shipping day). The end state therefore
 equals the batch rebuild on the same input, and a replayed batch changes
 nothing.
@@ -21,9 +21,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions import shipping_day_label
 from salesmart.operators.customers import customer_dimension
@@ -33,8 +34,12 @@ from salesmart.sources.schemas import DC_LINES, SHOP_ORDERS
 from salesmart.sources.tables import SalesSources
 from salesmart.sources.versions import path_exists
 from salesmart.streaming.buckets import BUCKET, DEFAULT_BUCKETS, overwrite_buckets, read_buckets, with_bucket
+from salesmart.streaming.ledger import Ledger
+from salesmart.streaming.sales import SALE, header_changes
 
 SLICE = ["sales_channel", "shipping_day"]
+PERIOD = "period"
+HEADER_VALUES = ["header_id", "shipping_address_id", "sold_at", "total", "postage", "currency"]
 
 
 @dataclass(frozen=True)
@@ -64,14 +69,39 @@ class RefreshPaths:
         return f"{self.root}/checkpoints/dc_lines"
 
 
-def _landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not path_exists(spark, path):
+def header_ledger(paths: RefreshPaths) -> Ledger:
+    """The valid header of every sale, in a folder per period."""
+    return Ledger(paths.landed_headers, [*SLICE, PERIOD, *SALE, *HEADER_VALUES], ["change"], part_by=PERIOD)
+
+
+def _with_slice(rows: DataFrame, channel: Column) -> DataFrame:
+    """Add the slice of a sale in the warehouse's window, and its period of up to ten weeks, such as `2021-W3`, by which rows are stored."""
+    sold = F.to_date("sold_at")
+    return rows.where(sold.between(W.WINDOW_START, W.WINDOW_END)).withColumn("sales_channel", channel).withColumn(
+        "shipping_day", shipping_day_label(sold)).withColumn(PERIOD, F.substring("shipping_day", 1, 7))
+
+
+def valid_headers(spark: SparkSession, paths: RefreshPaths, slices: DataFrame, periods: list[str]) -> DataFrame:
+    """The headers that count in some slices; only the folders of their `periods` are read."""
+    found = header_ledger(paths).read(spark, periods)
+    columns = [f for f in SHOP_ORDERS.fields if f.name in W.PRICED_HEADER_COLUMNS]
+    if found is None:
+        return spark.createDataFrame([], StructType(columns))
+    return found.join(slices, SLICE, "left_semi").withColumnRenamed("header_id", "id").select(*[f.name for f in columns])
+
+
+def _landed_dc(spark: SparkSession, paths: RefreshPaths) -> DataFrame:
+    """Line-channel rows so far, stored by period."""
+    schema = StructType([*DC_LINES.fields, StructField(PERIOD, StringType())])
+    if not path_exists(spark, paths.landed_dc):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).option("basePath", paths.landed_dc).parquet(paths.landed_dc).select(*schema.names)
 
 
-def _land(batch: DataFrame, path: str, epoch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{path}/batch={epoch_id}")
+def _land_dc(batch: DataFrame, paths: RefreshPaths, epoch_id: int) -> None:
+    period = F.substring(shipping_day_label(F.to_date("sold_at")), 1, 7)
+    batch.withColumn(PERIOD, period).hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD).parquet(
+        f"{paths.landed_dc}/batch={epoch_id}")
 
 
 def stored_warehouse(spark: SparkSession, paths: RefreshPaths) -> DataFrame | None:
@@ -101,19 +131,15 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    orders = _landed(spark, paths.landed_headers, SHOP_ORDERS)
-    dc = _landed(spark, paths.landed_dc, DC_LINES)
     slices = F.broadcast(affected)
-    sales = orders.select("channel", "sale_id", F.col("channel").alias("sales_channel"),
-                          shipping_day_label(F.to_date("sold_at")).alias("shipping_day")
-                          ).join(slices, SLICE, "left_semi").select("channel", "sale_id").distinct()
+    periods = [r[0] for r in affected.select(F.substring("shipping_day", 1, 7)).distinct().collect()]
+    orders = valid_headers(spark, paths, slices, periods)
+    dc = _landed_dc(spark, paths)
     src = SalesSources(
-        orders=orders.join(sales, ["channel", "sale_id"], "left_semi"),
-        lines=static.lines.join(sales, ["channel", "sale_id"], "left_semi"),
+        orders=orders,
+        lines=static.lines.join(orders.select(*SALE), SALE, "left_semi"),
         addresses=static.addresses,
-        dc_lines=dc.withColumn("sales_channel", F.lit(W.LINE_CHANNEL)).withColumn(
-            "shipping_day", shipping_day_label(F.to_date("sold_at"))).join(slices, SLICE, "left_semi")
-        .select(*[f.name for f in DC_LINES.fields]),
+        dc_lines=_with_slice(dc.where(F.col(PERIOD).isin(periods)), F.lit(W.LINE_CHANNEL)).join(slices, SLICE, "left_semi").select(*DC_LINES.names),
         rates=static.rates,
     )
     # A key's display name depends only on that key's rows, so the dimension is
@@ -123,7 +149,7 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
         "standard_name").unionByName(src.dc_lines.select("standard_name")).where(
         F.col("standard_name").isNotNull()).distinct()
     customers = customer_dimension(static.addresses.join(keys, "standard_name", "left_semi"),
-                                   dc.join(keys, "standard_name", "left_semi")).checkpoint(eager=True)
+                                   dc.select(*DC_LINES.names).join(keys, "standard_name", "left_semi")).checkpoint(eager=True)
     header_tags = [r.tag for r in W.HEADER_CHANNELS]
     fresh = W.real_orders(W.original_orders(src, tags=header_tags), customers).unionByName(
         W.dc_real_orders(src.dc_lines, customers)).join(slices, SLICE, "left_semi")
@@ -142,25 +168,14 @@ def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSource
     overwrite_buckets(merged.unionByName(markers), paths.target)
 
 
-def header_slices(spark: SparkSession, paths: RefreshPaths, batch: DataFrame) -> DataFrame:
-    """Slices holding any landed copy of a sale in the batch."""
-    orders = _landed(spark, paths.landed_headers, SHOP_ORDERS)
-    sales = batch.select("channel", "sale_id").distinct()
-    copies = orders.join(sales, ["channel", "sale_id"], "left_semi").where(
-        F.col("channel").isin([r.tag for r in W.HEADER_CHANNELS]))
-    return copies.select(F.col("channel").alias("sales_channel"),
-                         shipping_day_label(F.to_date("sold_at")).alias("shipping_day"))
-
-
 def dc_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSources, batch: DataFrame) -> DataFrame:
     """The batch's own shipping days, and slices whose customer name changes."""
-    own = batch.select(F.lit(W.LINE_CHANNEL).alias("sales_channel"),
-                       shipping_day_label(F.to_date("sold_at")).alias("shipping_day"))
+    own = _with_slice(batch, F.lit(W.LINE_CHANNEL)).select(*SLICE)
     stored = stored_warehouse(spark, paths)
     if stored is None:
         return own
     keys = batch.where(F.col("standard_name").isNotNull()).select("standard_name").distinct()
-    dc = _landed(spark, paths.landed_dc, DC_LINES)
+    dc = _landed_dc(spark, paths).select(*DC_LINES.names)
     names = customer_dimension(static.addresses.join(keys, "standard_name", "left_semi"),
                                     dc.join(keys, "standard_name", "left_semi")).select("standard_name", "name")
     renamed = stored.join(names, "standard_name").where(~F.col("customer").eqNullSafe(F.col("name")))
@@ -170,12 +185,17 @@ def dc_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSources, ba
 def start_header_refresh(feed: DataFrame, paths: RefreshPaths, static: SalesSources,
                          buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     spark = feed.sparkSession
+    ledger = header_ledger(paths)
+    headers = feed.where(F.col("channel").isin([r.tag for r in W.HEADER_CHANNELS])).withColumn("header_id", F.col("id"))
+    changes = _with_slice(header_changes(headers, HEADER_VALUES), F.col("channel"))
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        _land(batch, paths.landed_headers, epoch_id)
-        rebuild_slices(spark, paths, static, header_slices(spark, paths, batch), buckets)
+        ledger.append(batch, epoch_id)
+        changed = ledger.rows_of(spark, epoch_id)
+        if changed is not None:
+            rebuild_slices(spark, paths, static, changed, buckets)
 
-    return (feed.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.header_checkpoint)
+    return (changes.writeStream.outputMode("update").foreachBatch(refresh).option("checkpointLocation", paths.header_checkpoint)
             .trigger(availableNow=True).start())
 
 
@@ -184,7 +204,7 @@ def start_dc_refresh(feed: DataFrame, paths: RefreshPaths, static: SalesSources,
     spark = feed.sparkSession
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        _land(batch, paths.landed_dc, epoch_id)
+        _land_dc(batch, paths, epoch_id)
         rebuild_slices(spark, paths, static, dc_slices(spark, paths, static, batch), buckets)
 
     return (feed.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.dc_checkpoint)

@@ -15,7 +15,13 @@ from salesmart.sources.rate_files import read_rates_csv
 from salesmart.sources.sinks import overwrite_table, replace_partitions
 from salesmart.sources.tables import load_sales_sources
 from salesmart.sources.versions import next_version
-from salesmart.streaming.buckets import BUCKET, merge_batch, read_buckets
+from salesmart.streaming.buckets import BUCKET, overwrite_buckets, read_buckets, with_bucket
+from salesmart.streaming.ledger import LatestRows, Ledger
+
+
+def unfinished(writer, path):
+    """Write files without the mark of a complete write."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
 def test_a_failed_write_leaves_the_old_table(spark):
@@ -84,17 +90,47 @@ def test_rows_of_a_frequent_key_are_spread(spark):
             spark.conf.set(name, value)
 
 
-def test_a_merge_stopped_midway_loses_nothing(spark):
-    place = work_dir(spark, "merge")
-    latest = lambda rows: rows.groupBy("k", BUCKET).agg(F.max("v").alias("v"))
-    batch = lambda v: spark.range(50).select(F.col("id").alias("k"), F.lit(v).alias("v"))
-    merge_batch(batch(1), place, ["k"], latest, 4)
-    stopped = next_version(spark, place)
-    batch(2).withColumn(BUCKET, F.lit(0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(
-        BUCKET).parquet(stopped)
+def test_a_bucket_write_stopped_midway_loses_nothing(spark):
+    place = work_dir(spark, "buckets")
+    batch = lambda v, rows=50: with_bucket(spark.range(rows).select(F.col("id").alias("k"), F.lit(v).alias("v")), ["k"], 4)
+    overwrite_buckets(batch(1), place)
+    unfinished(batch(2).write.partitionBy(BUCKET), next_version(spark, place))
     assert {r["v"] for r in read_buckets(spark, place).collect()} == {1}
-    merge_batch(batch(3).where("k < 10"), place, ["k"], latest, 4)
-    assert sorted(r["v"] for r in read_buckets(spark, place).collect()) == [1] * 40 + [3] * 10
+    overwrite_buckets(batch(3).where(f"{BUCKET} = 0"), place)
+    moved = batch(3).where(f"{BUCKET} = 0").count()
+    assert sorted(r["v"] for r in read_buckets(spark, place).collect()) == [1] * (50 - moved) + [3] * moved
+
+
+def test_a_merge_stopped_midway_loses_nothing(spark):
+    table = LatestRows(work_dir(spark, "merge"), ["k"], ["v"])
+    batch = lambda v: spark.range(50).select(F.col("id").alias("k"), F.lit(v).alias("v"), F.lit(f"said {v}").alias("text"))
+    values = lambda: sorted((r["v"], r["text"]) for r in table.read(spark).collect())
+    assert table.read(spark) is None
+    table.append(batch(1), 0)
+    unfinished(batch(2).write, f"{table.location}/batch=1")
+    assert values() == [(1, "said 1")] * 50
+    for _ in range(2):
+        table.append(batch(3).where("k < 10").unionByName(batch(0)), 1)
+        assert values() == [(1, "said 1")] * 40 + [(3, "said 3")] * 10
+    table.sum_up(spark)
+    table.append(batch(4).where("k = 0"), 2)
+    assert values() == [(1, "said 1")] * 40 + [(3, "said 3")] * 9 + [(4, "said 4")]
+
+
+def test_a_ledger_in_parts_reads_only_those_asked_for(spark):
+    ledger = Ledger(work_dir(spark, "parts"), ["p", "k"], ["n"], part_by="p")
+    changes = lambda *rows: spark.createDataFrame(rows, "p string, k long, n long")
+    found = lambda parts=None: sorted((str(r["p"]), r["k"]) for r in ledger.read(spark, parts).collect())
+    ledger.append(spark.createDataFrame([], "p string, k long, n long"), 0)
+    assert ledger.read(spark) is None and ledger.rows_of(spark, 0) is None
+    ledger.append(changes(("a/1", 1, 1), ("b", 2, 1), (None, 3, 1)), 1)
+    ledger.append(changes(("a/1", 1, -1), ("b", 1, 1)), 2)
+    assert found() == [("None", 3), ("b", 1), ("b", 2)] and found(["b"]) == [("b", 1), ("b", 2)] and found(["a/1"]) == []
+    assert ledger.rows_of(spark, 2).count() == 2
+    files = ledger.read(spark, ["b"]).inputFiles()
+    assert files and all("part=b/" in f for f in files)
+    ledger.sum_up(spark)
+    assert found() == [("None", 3), ("b", 1), ("b", 2)] and ledger.read(spark, ["a/1"]) is None
 
 
 @pytest.mark.parametrize("line", ["2021-01-05,", ",1.3", "2021-01-05,xx", "05.01.2021,1.2"])
