@@ -10,6 +10,7 @@ the template is there. Of overlapping matches, the best one counts.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -70,6 +71,9 @@ class Template(NamedTuple):
 def common_templates() -> list[Template]:
     """Whole texts, file notices and one-line notices of common licences."""
     found = [Template(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    # The Affero licence has the GPL's terms under its own name, up to section 13. A match must hold that name.
+    terms = next(t.text for t in found if t.license == "GPL-3.0").partition("  13. ")[0]
+    found.append(Template("AGPL-3.0", re.sub("(?i)(?<=GNU )(?=General Public License)", "Affero ", terms), "Affero"))
     found += [Template(name, text) for name, text in _NOTICES.items()]
     for kind, v in _GNU_VERSIONS:
         own = {"LGPL": "lesser ", "AGPL": "affero "}.get(kind, "")

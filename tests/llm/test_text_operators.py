@@ -173,6 +173,16 @@ def test_whole_licence_texts_are_told_apart_and_first_sentences_are_not_enough()
     assert index.find([" ".join(whole["BSD-3-Clause"].split()[:20]).encode()]) == [[]]
 
 
+def test_the_affero_licence_is_told_from_the_gpl_by_its_name():
+    gpl = next(t.text for t in common_templates() if t.license == "GPL-3.0")
+    first, last = gpl[:gpl.index("  13. ")], gpl[gpl.index("  14. "):]
+    renamed = f"{first}  13. {'other words ' * 90}{last}".replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    found = LicenseIndex(common_templates()).find([renamed.encode(), gpl.encode(), first.encode()])
+    # The terms are one match, and the notice that follows them is another.
+    assert [m["license"] for m in found[0]] == ["AGPL-3.0", "AGPL-3.0"] and [m["license"] for m in found[1]] == ["GPL-3.0"]
+    assert "AGPL-3.0" not in [m["license"] for m in found[2]]
+
+
 def test_licence_texts_in_source_comments_are_found():
     whole = {t.license: t.text for t in common_templates() if len(t.text) > 600}
     index = LicenseIndex(common_templates())
