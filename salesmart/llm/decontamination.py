@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_corpus
+from salesmart.llm.tables import read_corpus, stored
 from salesmart.llm.words import U64, hash_words, inside, phrases
 
 SHINGLE_WORDS = 5
@@ -32,6 +32,11 @@ _LEAKS = "array<struct<item_id:bigint,containment:double>>"
 _FACTORS = np.random.default_rng(5).integers(1, 2**62, HASHES, dtype=np.int64).astype(U64) * U64(2) + U64(1)
 
 
+def _whole(hashes: np.ndarray) -> int:
+    """The one shingle of a text under five words."""
+    return int(phrases(hashes, len(hashes))[0])
+
+
 @dataclass
 class _Partition:
     """Items with nearly as many shingles as `size`, and their MinHash values."""
@@ -48,8 +53,11 @@ class _Items:
 
     def __init__(self, ids: list[int], texts: list[bytes | None]) -> None:
         self.ids, self.shingles = ids, []
+        self.short: dict[int, list[int]] = {}
         for words in hash_words(texts):
             for a, b in zip(words.offsets, words.offsets[1:]):
+                if 0 < b - a < SHINGLE_WORDS:
+                    self.short.setdefault(_whole(words.hashes[a:b]), []).append(ids[len(self.shingles)])
                 self.shingles.append(np.unique(phrases(words.hashes[a:b], SHINGLE_WORDS)))
         sizes = np.array([len(s) for s in self.shingles])
         classes = np.ceil(2 * np.log2(np.maximum(sizes, 4) / 4)).astype(int)
@@ -68,6 +76,10 @@ class _Items:
         """For each text, the items it contains."""
         found: list[list[dict]] = [[] for _ in texts]
         for words in hash_words(texts):
+            lengths = np.diff(words.offsets)
+            for text in np.flatnonzero((lengths > 0) & (lengths < SHINGLE_WORDS)) if self.short else ():
+                same = self.short.get(_whole(words.hashes[words.offsets[text]:words.offsets[text + 1]]), [])
+                found[words.first + text] += [{"item_id": i, "containment": 1.0} for i in same]
             at = inside(words.offsets, SHINGLE_WORDS)
             if not len(at):
                 continue
@@ -120,14 +132,18 @@ def mark_benchmark_items(docs: DataFrame, items: DataFrame, column: str = "bench
     """Add the benchmark items that each document contains, as an array of (item_id, containment).
 
     An item is contained if at least 80% of its distinct five-word shingles occur
-    in the document; upper and lower case are alike. Items under five words have no
-    shingles and match nothing; NULL and empty texts contain nothing. Repeated items
-    are reported each. Items are read in blocks of bounded size, and every block
-    is searched for in all documents. `column` replaces a column of that name.
+    in the document; upper and lower case are alike. A text under five words is one
+    shingle, so such an item only matches documents of the same words. NULL and
+    empty texts contain nothing. Repeated items are reported each. Items are read in
+    blocks of bounded size, and every block is searched for in all documents; the
+    finds are stored before the next block is read. `column` replaces a column of
+    that name.
     """
     rows = items.select(F.col("item_id").cast("long"), F.encode(F.lower("text"), "utf-8")).toLocalIterator()
     marked = docs.withColumn(column, F.array().cast(_LEAKS))
-    while block := list(islice(rows, ITEMS_AT_ONCE)):
+    for number, block in enumerate(iter(lambda: list(islice(rows, ITEMS_AT_ONCE)), [])):
+        if number:
+            marked = stored(marked, "marked-documents")
         known = _Items([r[0] for r in block], [bytes(r[1]) if r[1] is not None else None for r in block])
         marked = marked.withColumn(column, F.concat(column, _search(known)(F.encode(F.lower("text"), "utf-8"))))
     return marked

@@ -131,20 +131,20 @@ def fit_quality(positive: DataFrame, unlabelled: DataFrame, sample_rows: int = S
     return _fit(known, open_, estimate_prior(known, open_))
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Add `score` (0 to 1, higher is better) to every row of `docs`; the text may be NULL or empty.
+def score_quality(docs: DataFrame, model: QualityModel | None, column: str = "score") -> DataFrame:
+    """Add `column` (0 to 1, higher is better) to every row of `docs`; the text may be NULL or empty.
 
-    Without a model every score is 0.5. A column named `score` is replaced.
+    Without a model every score is 0.5. A column of that name is replaced.
     """
-    kept = docs.drop("score")
+    kept = docs.drop(column)
     if model is None:
-        return kept.withColumn("score", F.lit(0.5))
+        return kept.withColumn(column, F.lit(0.5))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(model.score(text_features(batch.tolist())))
 
-    return kept.withColumn("score", F.pandas_udf(run, "double")(F.encode("text", "utf-8")))
+    return kept.withColumn(column, F.pandas_udf(run, "double")(F.encode("text", "utf-8")))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_corpus
+from salesmart.llm.tables import read_corpus, stored
 
 LINES = 40
 # Of 40 windows, a vector within the radius misses this many hits in under 1% of cases.
@@ -107,7 +107,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     a NULL or a number that is not finite; vectors of another length than the
     query's are no candidates either. A query with fewer than `k` candidates gets
     all. Repeated rows count once. Queries are sent to all vectors in blocks of
-    bounded size, and each task indexes its vectors in such blocks as well.
+    bounded size, whose finds are stored before the next block is read, and each
+    task indexes its vectors in such blocks as well.
     """
     rows = queries.select("vec_id", "embedding").dropDuplicates(["vec_id"]).toLocalIterator()
     found = None
@@ -117,6 +118,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                    for s in {len(v) for _, v in usable}}
         part = vectors.select("vec_id", "embedding").mapInPandas(
             lambda batches, by_size=by_size: _search_partition(batches, by_size, k), "query_id long, vec_id long, score double")
+        part = stored(part, "neighbours")
         found = part if found is None else found.unionByName(part)
     if found is None:
         found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from salesmart.llm import decontamination
 from salesmart.llm.bpe import TreeEncoder, encode_and_decode, read_tokenizer
 from salesmart.llm.decontamination import mark_benchmark_items
 from salesmart.llm.licenses import LicenseIndex, common_templates, mark_licenses
@@ -137,15 +138,17 @@ def test_similar_documents_equal_brute_force(texts):
     assert {tuple(r) for r in got} == {(d, min(group[d]), links[d]) for d in rows} and len(got) == len(rows)
 
 
-def test_benchmark_items_are_found_in_long_documents(spark, texts):
+def test_benchmark_items_are_found_in_long_documents(spark, texts, monkeypatch):
     rng = random.Random(5)
     items = {1: words(rng, 14), 2: words(rng, 59), 3: ["too", "short"]}
     changed = items[2][:50] + ["new"] * 9
     docs = texts({1: " ".join(words(rng, 9000) + items[1] + words(rng, 9000)).upper(), 2: " ".join(words(rng, 20) + changed),
-                  3: " ".join(items[2][:30]), 4: None, 5: ""})
+                  3: " ".join(items[2][:30]), 4: None, 5: "", 6: "Too  short", 7: "this is too short to be an item", 8: "short too"})
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(4, None)], "item_id long, text string")
-    got = {r["doc_id"]: [x["item_id"] for x in r["benchmark_items"]] for r in mark_benchmark_items(docs, table).collect()}
-    assert got == {1: [1], 2: [2], 3: [], 4: [], 5: []}
+    for at_once in (20_000, 2):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+        got = {r["doc_id"]: [x["item_id"] for x in r["benchmark_items"]] for r in mark_benchmark_items(docs, table).collect()}
+        assert got == {1: [1], 2: [2], 3: [], 4: [], 5: [], 6: [3], 7: [], 8: []}
     assert mark_benchmark_items(docs, table.limit(0)).where("size(benchmark_items) > 0").count() == 0
 
 
