@@ -20,10 +20,19 @@ from salesmart.llm.quality import score_quality, train_on_labels
 from salesmart.llm.tables import read_corpus, stored
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """`name`, made longer until `docs` has no such column in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below 0.5."""
     model = train_on_labels(docs, read_corpus(spark, data_dir, "labels"))
-    return score_quality(docs, model).where("score >= 0.5").drop("score")
+    score = _unused(docs, "score")
+    return score_quality(docs, model, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,18 +41,20 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows with a doc_id in common, or without one, are told apart. `docs` must be a
     stored table, so that every scan numbers its rows alike.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    alike = stored(join_similar(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0").select(
-        F.col("doc_id").alias("_row"), "class_id"), "near-copies")
-    first = alike.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
-    return rows.join(alike.join(first, "_row", "left_anti"), "_row", "left_anti").select(docs.columns)
+    row = _unused(docs, "row")
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    alike = stored(join_similar(rows.select(F.col(row).alias("doc_id"), "text")).where("n_links > 0").select(
+        F.col("doc_id").alias(row), "class_id"), "near-copies")
+    first = alike.join(rows.select(row, "doc_id"), row).groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))[row].alias(row))
+    return rows.join(alike.join(first, row, "left_anti"), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    marked = mark_benchmark_items(docs, read_corpus(spark, data_dir, "benchmark"), "_leaks")
-    return marked.where(F.size("_leaks") == 0).drop("_leaks")
+    leaks = _unused(docs, "leaks")
+    marked = mark_benchmark_items(docs, read_corpus(spark, data_dir, "benchmark"), leaks)
+    return marked.where(F.size(leaks) == 0).drop(leaks)
 
 
 def mask_personal_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
