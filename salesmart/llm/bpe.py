@@ -30,6 +30,8 @@ LEAF_CHARS = 4096
 WINDOW_CHARS = 64
 SLICE_CHARS = 250_000
 REMEMBERED_WORDS = 150_000
+# Results leave the task after this many rows, so that a worker never holds those of a whole batch.
+ROWS_AT_ONCE = 500
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _WORD = re.compile("[^ \t-\r]+")
@@ -187,7 +189,7 @@ def encode_and_decode(docs: DataFrame, spec: str, text: str = "text") -> DataFra
         import pyarrow as pa
 
         encoder = _encoder(spec)
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             done = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
             columns = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays(
