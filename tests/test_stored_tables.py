@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ def test_a_failed_write_leaves_the_old_table(spark):
     assert overwrite_table(spark.range(5), "safe_write", place).count() == 5
 
 
+def test_jobs_may_store_the_same_table_at_once(spark):
+    place = work_dir(spark, "stored-at-once")
+    rows = spark.range(1000).select("id", (F.col("id") % 3).cast("string").alias("part"))
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(lambda _: overwrite_table(rows, "stored_at_once", place, ["part"]).count(), range(4)))
+    assert counts == [1000] * 4 and spark.table("stored_at_once").count() == 1000
+
+
 def test_empty_results_and_emptied_partitions_are_stored(spark):
     place = work_dir(spark, "by-channel")
     rows = spark.createDataFrame([(1, "DE"), (2, "FR")], "id int, channel string")
