@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.sources.schemas import SHOP_ORDERS
 from salesmart.streaming.ledger import LatestRows, Ledger
-from salesmart.streaming.sales import header_changes
+from salesmart.streaming.sales import first_headers_table, header_changes
 
 HEADER_KEY = ["channel", "sale_id"]
 HEADER_COLUMNS = [f.name for f in SHOP_ORDERS.fields]
@@ -62,13 +62,17 @@ def start_daily_sales(feed: DataFrame, result: str, checkpoint: str, available_n
     Each sale counts once, through its header with the lowest id. If that header
     arrives after other copies, the sale leaves the group they had put it in.
     """
+    headers, ledger = first_headers_table(f"{result}/headers"), daily_ledger(result)
+
+    def update(batch: DataFrame, number: int) -> None:
+        changes = header_changes(batch, headers, number, ["sales_date", "currency", "total"])
+        ledger.append(changes.select(
+            *GROUP, F.col("change").cast("long").alias("sales"),
+            F.when(F.col("total").isNull(), 0).otherwise(F.col("change")).cast("long").alias("priced"),
+            (F.col("change") * F.coalesce("total", F.lit(0))).cast("decimal(24,2)").alias("total")), number)
+
     days = feed.withColumn("sales_date", F.to_date("sold_at"))
-    changes = header_changes(days, ["sales_date", "currency", "total"]).select(
-        *GROUP, F.col("change").cast("long").alias("sales"),
-        F.when(F.col("total").isNull(), 0).otherwise(F.col("change")).cast("long").alias("priced"),
-        (F.col("change") * F.coalesce("total", F.lit(0))).cast("decimal(24,2)").alias("total"))
-    ledger = daily_ledger(result)
-    writer = changes.writeStream.outputMode("update").foreachBatch(ledger.append).option("checkpointLocation", checkpoint)
+    writer = days.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -1,77 +1,80 @@
-"""What a late header or line changes about a sale, as a stream of changes.
+"""What late headers and lines change about the sales they belong to, batch by batch.
 
 A sale counts through its header with the lowest id, and headers may arrive in any
-order and more than a year late. Spark's state store keeps the valid header of every
-sale. When a lower id arrives, the stream takes back what the old header had said
-and states what the new one says.
+order and more than a year late. Each batch stores what it says about its sales and
+looks up what earlier batches said about them. When a lower id arrives, the changes
+take back what the old header had said and state what the new one says. A batch that
+is processed again after a stop finds the same earlier rows and gives the same changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from salesmart.streaming.ledger import LatestRows
 
 SALE = ["channel", "sale_id"]
 
 
-def _lowest(rows: Iterator[pd.DataFrame], columns: Sequence[str], best: tuple | None) -> tuple | None:
-    """(id, values) of the lowest id among `best` and `rows`; rows without an id are no headers."""
-    for part in rows:
-        headers = part[part["id"].notna()]
-        if len(headers):
-            row = headers.loc[headers["id"].idxmin()]
-            if best is None or row["id"] < best[0]:
-                best = int(row["id"]), [None if pd.isna(row[c]) else row[c] for c in columns]
-    return best
+def first_headers_table(location: str) -> LatestRows:
+    """The header with the lowest id of every sale."""
+    return LatestRows(location, SALE, ["id"], descending=False)
+
+
+def sale_facts_table(location: str) -> LatestRows:
+    """A row for every `item` of a sale, and one without an item for its header with the lowest id."""
+    return LatestRows(location, [*SALE, "item"], ["id"], descending=False)
+
 
+def _with_earlier(table: LatestRows, batch: DataFrame, number: int) -> DataFrame:
+    """Store a batch and return its rows with those stored before about the same sales, which are marked `known`."""
+    spark = batch.sparkSession
+    table.append(batch, number)
+    rows, earlier = table.rows_of(spark, number), table.earlier(spark, number)
+    fresh = rows.withColumn("known", F.lit(False))
+    if earlier is None:
+        return fresh
+    sales = rows.select(*SALE).distinct()
+    same = [earlier[c].eqNullSafe(sales[c]) for c in SALE]
+    return fresh.unionByName(earlier.join(sales, same, "left_semi").withColumn("known", F.lit(True)))
 
-def header_changes(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Changes of the valid headers: sale, `columns` and `change`, which is 1 for a new header and -1 for the one it replaces."""
-    types = {c: headers.schema[c].dataType for c in columns}
-    texts = headers.select(*SALE, "id", *[F.col(c).cast("string").alias(c) for c in columns])
 
-    def update(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = tuple(state.get) if state.exists else None
-        new = _lowest(rows, columns, old)
-        if new != old:
-            state.update(new)
-            said = [(*key, *new[1], 1)] + ([(*key, *old[1], -1)] if old else [])
-            yield pd.DataFrame(said, columns=[*SALE, *columns, "change"])
+def header_changes(batch: DataFrame, headers: LatestRows, number: int, columns: Sequence[str]) -> DataFrame:
+    """Changes of the valid headers: sale, `columns` and `change`, which is 1 for a new header and -1 for the one it replaces.
+
+    Rows without an id are no headers.
+    """
+    rows = _with_earlier(headers, batch.where("id IS NOT NULL").select(*SALE, "id", *columns), number)
+    header = F.struct("id", *columns)
+    lowest = rows.groupBy(*SALE).agg(F.min(header).alias("new"), F.min(F.when(F.col("known"), header)).alias("old"))
+    said = F.explode(F.array(F.struct(F.col("new").alias("header"), F.lit(1).alias("change")),
+                             F.struct(F.col("old").alias("header"), F.lit(-1).alias("change")))).alias("said")
+    return lowest.where("old IS NULL OR new.id < old.id").select(*SALE, said).where("said.header IS NOT NULL").select(
+        *SALE, *[F.col("said.header")[c].alias(c) for c in columns], "said.change")
+
 
-    shape = ", ".join([f"{c} {headers.schema[c].dataType.simpleString()}" for c in SALE] + [f"`{c}` string" for c in columns])
-    changes = texts.groupBy(*SALE).applyInPandasWithState(
-        update, f"{shape}, change int", "id long, said array<string>", "update", GroupStateTimeout.NoTimeout)
-    return changes.select(*SALE, *[F.col(c).cast(types[c]).alias(c) for c in columns], "change")
+def sale_facts(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Headers (id and sold_at) and lines (the `item` sold) as rows of one stream."""
+    nothing = {c: F.lit(None).cast(headers.schema[c].dataType).alias(c) for c in ("id", "sold_at")}
+    return headers.where("id IS NOT NULL").select(*SALE, "id", "sold_at", F.lit(None).cast("string").alias("item")).unionByName(
+        lines.where("item IS NOT NULL").select(*SALE, *nothing.values(), "item"))
 
 
-def item_sale_changes(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Changes of which items were sold when: sale, `item`, `sold_at` and `change` (1 or -1).
+def item_sale_changes(batch: DataFrame, facts: LatestRows, number: int) -> DataFrame:
+    """Changes of which items were sold when: sale, `item`, `sold_at` and `change` (1 or -1), from a batch of `sale_facts`.
 
-    `headers` needs id and sold_at, `lines` the `item` sold. Both are streams; whichever
-    comes first waits in the state for the other, without a time limit.
+    Headers and lines may come in any order; whichever is first waits in the stored facts
+    for the other, without a time limit. Changes of an item that cancel out change nothing.
     """
-    both = headers.select(*SALE, "id", F.col("sold_at").cast("string").alias("sold_at"), F.lit(None).cast("string").alias("item")).unionByName(
-        lines.select(*SALE, F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("sold_at"), "item"))
-
-    def update(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old_id, old_time, *old_items = [*state.get[:2], *state.get[2]] if state.exists else (None, None)
-        parts = list(rows)
-        found = _lowest(iter(parts), ["sold_at"], None if old_id is None else (old_id, [old_time]))
-        new_id, new_time = (None, None) if found is None else (found[0], found[1][0])
-        items = sorted({*old_items, *(i for part in parts for i in part["item"].dropna())})
-        if (new_id, items) != (old_id, old_items):
-            state.update((new_id, new_time, items))
-        before = {(item, old_time) for item in old_items if old_time is not None}
-        after = {(item, new_time) for item in items if new_time is not None}
-        said = [(*key, *s, 1) for s in after - before] + [(*key, *s, -1) for s in before - after]
-        if said:
-            yield pd.DataFrame(said, columns=[*SALE, "item", "sold_at", "change"])
-
-    changes = both.groupBy(*SALE).applyInPandasWithState(
-        update, "channel string, sale_id long, item string, sold_at string, change int", "id long, sold_at string, items array<string>",
-        "update", GroupStateTimeout.NoTimeout)
-    return changes.withColumn("sold_at", F.col("sold_at").cast(headers.schema["sold_at"].dataType))
+    sale = Window.partitionBy(*SALE)
+    header = F.when(F.col("id").isNotNull(), F.struct("id", "sold_at"))
+    dated = _with_earlier(facts, batch, number).select(
+        *SALE, "item", "known", F.min(header).over(sale)["sold_at"].alias("new"),
+        F.min(F.when(F.col("known"), header)).over(sale)["sold_at"].alias("old"))
+    items = dated.where("item IS NOT NULL").groupBy(*SALE, "item", "new", "old").agg(F.bool_or("known").alias("known"))
+    said = F.explode(F.array(F.struct(F.col("new").alias("sold_at"), F.lit(1).alias("change")),
+                             F.struct(F.when(F.col("known"), F.col("old")).alias("sold_at"), F.lit(-1).alias("change")))).alias("said")
+    return items.select(*SALE, "item", said).select(*SALE, "item", "said.*").where("sold_at IS NOT NULL")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.plans.stock import ITEM, listed_items, sold_but_listed
 from salesmart.sources.schemas import SHOP_LINES
 from salesmart.streaming.ledger import Ledger
-from salesmart.streaming.sales import SALE, item_sale_changes
+from salesmart.streaming.sales import SALE, item_sale_changes, sale_facts, sale_facts_table
 
 
 def line_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,11 +33,14 @@ def start_stock_sync(headers: DataFrame, lines: DataFrame, listings: DataFrame,
     # The number has digits only, so the first blank ends it.
     items = listed_items(listings).select("channel", "listing_id", F.concat_ws(" ", *ITEM).alias("item"))
     sold = lines.where("qty > 0").join(items, ["channel", "listing_id"])
-    changes = item_sale_changes(headers, sold).select(
-        F.substring_index("item", " ", 1).alias("number"), F.expr("substring(item, instr(item, ' ') + 1)").alias("description"),
-        *SALE, "sold_at", F.col("change").cast("long").alias("sales"))
-    writer = changes.writeStream.outputMode("update").foreachBatch(sold_items_ledger(sold_items).append).option(
-        "checkpointLocation", checkpoint)
+    facts, ledger = sale_facts_table(f"{sold_items}/facts"), sold_items_ledger(sold_items)
+
+    def update(batch: DataFrame, number: int) -> None:
+        ledger.append(item_sale_changes(batch, facts, number).select(
+            F.substring_index("item", " ", 1).alias("number"), F.expr("substring(item, instr(item, ' ') + 1)").alias("description"),
+            *SALE, "sold_at", F.col("change").cast("long").alias("sales")), number)
+
+    writer = sale_facts(headers, sold).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -4,7 +4,7 @@ Both feeds are streams; addresses, item lines and rates are read as they
 are. What arrives is laid out by warehouse slice (channel and shipping day), and
 only the slices that a micro-batch changes are recomputed, from their own folders:
 
-* of a sale, the header with the lowest id counts. The stream's state knows it, so
+* of a sale, the header with the lowest id counts. The stream keeps it, so
   a header batch states which slices a sale enters and which it leaves;
 * a line-channel batch affects its own shipping days, plus every slice
   whose customer display name changes because the batch brought a lower
@@ -35,7 +35,7 @@ from salesmart.sources.tables import SalesSources
 from salesmart.sources.versions import path_exists
 from salesmart.streaming.buckets import BUCKET, DEFAULT_BUCKETS, overwrite_buckets, read_buckets, with_bucket
 from salesmart.streaming.ledger import Ledger
-from salesmart.streaming.sales import SALE, header_changes
+from salesmart.streaming.sales import SALE, first_headers_table, header_changes
 
 SLICE = ["sales_channel", "shipping_day"]
 PERIOD = "period"
@@ -52,6 +52,10 @@ class RefreshPaths:
     def landed_headers(self) -> str:
         return f"{self.root}/landed/shop_orders"
 
+    @property
+    def first_headers(self) -> str:
+        return f"{self.root}/landed/first_headers"
+
     @property
     def landed_dc(self) -> str:
         return f"{self.root}/landed/dc_lines"
@@ -185,17 +189,16 @@ def dc_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSources, ba
 def start_header_refresh(feed: DataFrame, paths: RefreshPaths, static: SalesSources,
                          buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     spark = feed.sparkSession
-    ledger = header_ledger(paths)
+    ledger, first = header_ledger(paths), first_headers_table(paths.first_headers)
     headers = feed.where(F.col("channel").isin([r.tag for r in W.HEADER_CHANNELS])).withColumn("header_id", F.col("id"))
-    changes = _with_slice(header_changes(headers, HEADER_VALUES), F.col("channel"))
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        ledger.append(batch, epoch_id)
+        ledger.append(_with_slice(header_changes(batch, first, epoch_id, HEADER_VALUES), F.col("channel")), epoch_id)
         changed = ledger.rows_of(spark, epoch_id)
         if changed is not None:
             rebuild_slices(spark, paths, static, changed, buckets)
 
-    return (changes.writeStream.outputMode("update").foreachBatch(refresh).option("checkpointLocation", paths.header_checkpoint)
+    return (headers.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.header_checkpoint)
             .trigger(availableNow=True).start())
 
 

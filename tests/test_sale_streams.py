@@ -9,6 +9,7 @@ from salesmart.session import work_dir
 from salesmart.sources.schemas import SCHEMAS
 from salesmart.streaming.headers import daily_sales, header_feed, start_daily_sales
 from salesmart.streaming.ledger import Ledger
+from salesmart.streaming.sales import first_headers_table, header_changes
 from salesmart.streaming.stock_sync import line_feed, listings_to_close, start_stock_sync
 
 
@@ -90,3 +91,27 @@ def test_a_ledger_counts_every_batch_once(spark):
     ledger.sum_up(spark)
     ledger.append(changes((None, -1, -7)), 2)
     assert read() == {"a": 10}
+
+
+def test_a_batch_processed_again_gives_the_same_changes(spark):
+    headers = first_headers_table(work_dir(spark, "first-headers"))
+    batch = lambda *rows: table(spark, "shop_orders", rows)
+    changes = lambda rows, number: sorted(
+        (r["sale_id"], r["total"], r["change"]) for r in header_changes(rows, headers, number, ["total"]).collect())
+    assert changes(batch(header(5, 1, day=2), header(6, 1, day=2, total="1.00")), 0) == [(1, Decimal("5.00"), 1)]
+    late = batch(header(3, 1, day=2, total="4.00"), header(9, None, day=2, total="7.00"))
+    expected = [(1, Decimal("4.00"), 1), (1, Decimal("5.00"), -1), (None, Decimal("7.00"), 1)]
+    for _ in range(2):
+        found = [(r["sale_id"], r["total"], r["change"]) for r in header_changes(late, headers, 1, ["total"]).collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str)
+    # A sale without a number is one sale, whose first header is known by now.
+    assert changes(batch(header(12, None, day=2)), 2) == []
+
+
+def test_sales_are_compared_in_bulk(spark):
+    root = work_dir(spark, "in-bulk")
+    arrive(spark, f"{root}/feed", "shop_orders", [header(5, 1, day=2)])
+    query = start_daily_sales(header_feed(spark, f"{root}/feed"), f"{root}/result", f"{root}/checkpoint")
+    query.awaitTermination()
+    # A state per sale would run Python code once for each of them.
+    assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
