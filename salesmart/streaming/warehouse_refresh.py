@@ -6,9 +6,8 @@ only the slices that a micro-batch changes are recomputed, from their own folder
 
 * of a sale, the header with the lowest id counts. The stream keeps it, so
   a header batch states which slices a sale enters and which it leaves;
-* a line-channel batch affects its own shipping days, plus every slice
-  whose customer display name changes because the batch brought a lower
-  (name, zip) for a key.
+* a line-channel batch affects its own shipping days. Where it brought a lower
+  (name, zip) for a key, the customer is renamed in the other slices.
 
 The affected slices (at most channels x days, a bounded set) are rebuilt with
 the batch plan over what has landed in them and replace their rows in
@@ -124,66 +123,79 @@ def current_warehouse(spark: SparkSession, paths: RefreshPaths) -> DataFrame:
     return stored.select(*W.WAREHOUSE_COLUMNS)
 
 
-def rebuild_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSources, affected: DataFrame,
-                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Recompute the affected (channel, shipping day) slices and replace them in the target."""
+def _customers_of(static: SalesSources, dc: DataFrame, keys: DataFrame) -> DataFrame:
+    """The customer dimension of some `keys` only: a display name depends on no other key's rows."""
+    keys = keys.where(F.col("standard_name").isNotNull()).distinct()
+    return customer_dimension(static.addresses.join(keys, "standard_name", "left_semi"),
+                              dc.select(*DC_LINES.names).join(keys, "standard_name", "left_semi")).checkpoint(eager=True)
+
+
+def _touched_slices(spark: SparkSession, rows: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     # See salesmart.session: the caller's session may lack this setting, and the rebuild unions shared shuffles.
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
-    affected = affected.select(*SLICE).distinct().checkpoint(eager=True)
-    tagged = with_bucket(affected, SLICE, buckets)
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
+    return rows.select(*SLICE).distinct().checkpoint(eager=True)
+
+
+def _periods(slices: DataFrame) -> list[str]:
+    return [r[0] for r in slices.select(F.substring("shipping_day", 1, 7)).distinct().collect()]
+
+
+def _replace_slices(spark: SparkSession, paths: RefreshPaths, fresh: DataFrame, slices: DataFrame, touched: DataFrame,
+                    customers: DataFrame, buckets: int) -> None:
+    """Put `fresh` rows in the place of `slices` in the target.
+
+    The buckets of `slices` and of the `touched` slices are written anew. Their other rows
+    stay, under the names that `customers` has for them.
+    """
+    parts = [r[0] for r in with_bucket(slices.unionByName(touched), SLICE, buckets).select(BUCKET).distinct().collect()]
+    if not parts:
         return
+    merged = with_bucket(fresh.select(*W.WAREHOUSE_COLUMNS), SLICE, buckets)
+    stored = read_buckets(spark, paths.target, W.WAREHOUSE_SCHEMA, parts)
+    if stored is not None:
+        names = customers.select("standard_name", F.struct("name").alias("now"))
+        kept = stored.where(F.col("standard_name").isNotNull()).join(F.broadcast(slices), SLICE, "left_anti").join(names, "standard_name", "left")
+        merged = merged.unionByName(kept.withColumn(
+            "customer", F.when(F.col("now").isNull(), F.col("customer")).otherwise(F.col("now.name"))).select(*merged.columns))
+    # One marker row per touched bucket keeps a bucket folder that became empty from keeping stale rows.
+    marker_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != BUCKET]
+    markers = spark.createDataFrame([(b,) for b in parts], f"{BUCKET} int").select(*marker_cols, BUCKET)
+    overwrite_buckets(merged.unionByName(markers), paths.target)
+
+
+def rebuild_header_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSources, changed: DataFrame,
+                          buckets: int = DEFAULT_BUCKETS) -> None:
+    """Recompute the slices that `changed` headers enter or leave, and replace them in the target."""
+    affected = _touched_slices(spark, changed)
     slices = F.broadcast(affected)
-    periods = [r[0] for r in affected.select(F.substring("shipping_day", 1, 7)).distinct().collect()]
-    orders = valid_headers(spark, paths, slices, periods)
-    dc = _landed_dc(spark, paths)
+    orders = valid_headers(spark, paths, slices, _periods(affected))
     src = SalesSources(
-        orders=orders,
-        lines=static.lines.join(orders.select(*SALE), SALE, "left_semi"),
-        addresses=static.addresses,
-        dc_lines=_with_slice(dc.where(F.col(PERIOD).isin(periods)), F.lit(W.LINE_CHANNEL)).join(slices, SLICE, "left_semi").select(*DC_LINES.names),
-        rates=static.rates,
+        orders=orders, lines=static.lines.join(orders.select(*SALE), SALE, "left_semi"),
+        addresses=static.addresses, dc_lines=static.dc_lines, rates=static.rates,
     )
-    # A key's display name depends only on that key's rows, so the dimension is
-    # built for the keys the rebuilt slices can hold, not for every buyer, and once.
     address_keys = static.addresses.select(F.col("address_id").alias("shipping_address_id"), "standard_name")
-    keys = src.orders.select("shipping_address_id").join(address_keys, "shipping_address_id").select(
-        "standard_name").unionByName(src.dc_lines.select("standard_name")).where(
-        F.col("standard_name").isNotNull()).distinct()
-    customers = customer_dimension(static.addresses.join(keys, "standard_name", "left_semi"),
-                                   dc.select(*DC_LINES.names).join(keys, "standard_name", "left_semi")).checkpoint(eager=True)
-    header_tags = [r.tag for r in W.HEADER_CHANNELS]
-    fresh = W.real_orders(W.original_orders(src, tags=header_tags), customers).unionByName(
-        W.dc_real_orders(src.dc_lines, customers)).join(slices, SLICE, "left_semi")
-    stored = read_buckets(spark, paths.target, W.WAREHOUSE_SCHEMA, touched)
-    fresh_tagged = with_bucket(fresh.select(*W.WAREHOUSE_COLUMNS), SLICE, buckets)
-    kept = [fresh_tagged]
-    if stored is not None:
-        kept.append(stored.where(F.col("standard_name").isNotNull()).join(slices, SLICE, "left_anti")
-                    .select(*fresh_tagged.columns))
-    # One marker row per touched bucket keeps a bucket folder that became empty from keeping stale rows.
-    marker_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in fresh_tagged.schema.fields if f.name != BUCKET]
-    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(*marker_cols, BUCKET)
-    merged = kept[0]
-    for part in kept[1:]:
-        merged = merged.unionByName(part)
-    overwrite_buckets(merged.unionByName(markers), paths.target)
+    keys = orders.select("shipping_address_id").join(address_keys, "shipping_address_id").select("standard_name")
+    customers = _customers_of(static, _landed_dc(spark, paths), keys)
+    fresh = W.real_orders(W.original_orders(src, tags=[r.tag for r in W.HEADER_CHANNELS]), customers).join(slices, SLICE, "left_semi")
+    _replace_slices(spark, paths, fresh, affected, affected.limit(0), customers, buckets)
+
 
+def rebuild_dc_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSources, batch: DataFrame,
+                      buckets: int = DEFAULT_BUCKETS) -> None:
+    """Recompute the shipping days of a landed line-channel batch, and rename customers to whom it gave a lower name.
 
-def dc_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSources, batch: DataFrame) -> DataFrame:
-    """The batch's own shipping days, and slices whose customer name changes."""
-    own = _with_slice(batch, F.lit(W.LINE_CHANNEL)).select(*SLICE)
+    A new name changes nothing else about an order, so orders of other slices are not computed again.
+    """
+    own = _touched_slices(spark, _with_slice(batch, F.lit(W.LINE_CHANNEL)))
+    dc = _landed_dc(spark, paths)
+    lines = _with_slice(dc.where(F.col(PERIOD).isin(_periods(own))), F.lit(W.LINE_CHANNEL)).join(
+        F.broadcast(own), SLICE, "left_semi").select(*DC_LINES.names)
+    customers = _customers_of(static, dc, lines.select("standard_name").unionByName(batch.select("standard_name")))
     stored = stored_warehouse(spark, paths)
-    if stored is None:
-        return own
-    keys = batch.where(F.col("standard_name").isNotNull()).select("standard_name").distinct()
-    dc = _landed_dc(spark, paths).select(*DC_LINES.names)
-    names = customer_dimension(static.addresses.join(keys, "standard_name", "left_semi"),
-                                    dc.join(keys, "standard_name", "left_semi")).select("standard_name", "name")
-    renamed = stored.join(names, "standard_name").where(~F.col("customer").eqNullSafe(F.col("name")))
-    return own.unionByName(renamed.select(*SLICE))
+    renamed = own.limit(0) if stored is None else _touched_slices(spark, stored.join(customers, "standard_name").where(
+        ~F.col("customer").eqNullSafe(F.col("name"))))
+    _replace_slices(spark, paths, W.dc_real_orders(lines, customers), own, renamed, customers, buckets)
 
 
 def start_header_refresh(feed: DataFrame, paths: RefreshPaths, static: SalesSources,
@@ -196,7 +208,7 @@ def start_header_refresh(feed: DataFrame, paths: RefreshPaths, static: SalesSour
         ledger.append(_with_slice(header_changes(batch, first, epoch_id, HEADER_VALUES), F.col("channel")), epoch_id)
         changed = ledger.rows_of(spark, epoch_id)
         if changed is not None:
-            rebuild_slices(spark, paths, static, changed, buckets)
+            rebuild_header_slices(spark, paths, static, changed, buckets)
 
     return (headers.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.header_checkpoint)
             .trigger(availableNow=True).start())
@@ -208,7 +220,7 @@ def start_dc_refresh(feed: DataFrame, paths: RefreshPaths, static: SalesSources,
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         _land_dc(batch, paths, epoch_id)
-        rebuild_slices(spark, paths, static, dc_slices(spark, paths, static, batch), buckets)
+        rebuild_dc_slices(spark, paths, static, batch, buckets)
 
     return (feed.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.dc_checkpoint)
             .trigger(availableNow=True).start())

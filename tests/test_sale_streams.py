@@ -7,6 +7,9 @@ from decimal import Decimal
 
 from salesmart.session import work_dir
 from salesmart.sources.schemas import SCHEMAS
+from salesmart.sources.tables import SalesSources
+from salesmart.streaming import warehouse_refresh as refresh
+from salesmart.streaming.dc_lines import dc_feed
 from salesmart.streaming.headers import daily_sales, header_feed, start_daily_sales
 from salesmart.streaming.ledger import Ledger
 from salesmart.streaming.sales import first_headers_table, header_changes
@@ -115,3 +118,22 @@ def test_sales_are_compared_in_bulk(spark):
     query.awaitTermination()
     # A state per sale would run Python code once for each of them.
     assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
+
+
+def test_a_late_name_renames_a_customer_without_computing_the_orders_again(spark):
+    root = work_dir(spark, "renamed")
+    paths = refresh.RefreshPaths(f"{root}/warehouse")
+    lines = table(spark, "shop_lines", [{"id": 1, "channel": "DE", "sale_id": 1, "listing_id": 1, "qty": 1, "price": Decimal("5.50")}])
+    addresses = table(spark, "shop_addresses", [{"address_id": 1, "channel": "DE", "name": "Zoe", "standard_name": "k", "country": "France"}])
+    rates = table(spark, "fx_rates", [{"rate_date": dt.date(2021, 3, 1), "rate": Decimal("1.2")}])
+    static = SalesSources(None, lines, addresses, table(spark, "dc_lines", []), rates)
+    arrive(spark, f"{root}/headers", "shop_orders", [header(5, 1, day=2, total="5.50")])
+    refresh.start_header_refresh(header_feed(spark, f"{root}/headers"), paths, static, buckets=2).awaitTermination()
+    orders = lambda: {(r["sales_channel"], r["customer"], r["total"]) for r in refresh.current_warehouse(spark, paths).collect()}
+    assert orders() == {("DE", "Zoe", Decimal("5.50"))}
+    arrive(spark, f"{root}/dc", "dc_lines", [{"line_id": 1, "sold_at": at(20), "price": Decimal("1.00"), "qty": 1, "buyer_firstname": "Amy",
+                                              "buyer_surname": "B", "standard_name": "k", "country": "France"}])
+    # Without its lines, the order would be lost if it were computed again.
+    without = SalesSources(None, lines.limit(0), addresses, static.dc_lines, rates)
+    refresh.start_dc_refresh(dc_feed(spark, f"{root}/dc"), paths, without, buckets=2).awaitTermination()
+    assert {(channel, total) for channel, _, total in orders()} == {("DE", Decimal("5.50"))} and "Amy" in next(iter(orders()))[1]
