@@ -137,3 +137,14 @@ def test_a_late_name_renames_a_customer_without_computing_the_orders_again(spark
     without = SalesSources(None, lines.limit(0), addresses, static.dc_lines, rates)
     refresh.start_dc_refresh(dc_feed(spark, f"{root}/dc"), paths, without, buckets=2).awaitTermination()
     assert {(channel, total) for channel, _, total in orders()} == {("DE", Decimal("5.50"))} and "Amy" in next(iter(orders()))[1]
+
+
+def test_items_are_compared_in_bulk(spark):
+    root = work_dir(spark, "items-in-bulk")
+    arrive(spark, f"{root}/headers", "shop_orders", [header(5, 1, day=8)])
+    arrive(spark, f"{root}/lines", "shop_lines", [{"id": 1, "channel": "DE", "sale_id": 1, "listing_id": 10, "qty": 1}])
+    listings = table(spark, "shop_listings", [{"row_id": 1, "channel": "DE", "listing_id": 10, "title": "Old Bridge 77", "listed_at": at(1)}])
+    query = start_stock_sync(header_feed(spark, f"{root}/headers"), line_feed(spark, f"{root}/lines"), listings, f"{root}/sold", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
+    assert [r["row_id"] for r in listings_to_close(spark, f"{root}/sold", listings).collect()] == [1]
