@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.plans.stock import ITEM, listed_items, sold_but_listed
 from salesmart.sources.schemas import SHOP_LINES
+from salesmart.sources.versions import own_version
 from salesmart.streaming.ledger import Ledger
 from salesmart.streaming.sales import SALE, item_sale_changes, sale_facts, sale_facts_table
 
@@ -29,10 +30,16 @@ def sold_items_ledger(location: str) -> Ledger:
 
 def start_stock_sync(headers: DataFrame, lines: DataFrame, listings: DataFrame, sold_items: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Keep `sold_items` current: which items were sold in which sale, and when."""
+    """Keep `sold_items` current: which items were sold in which sale, and when.
+
+    What the listing numbers stand for is found once, at the start, and stored for all batches.
+    """
+    spark = listings.sparkSession
     # The number has digits only, so the first blank ends it.
     items = listed_items(listings).select("channel", "listing_id", F.concat_ws(" ", *ITEM).alias("item"))
-    sold = lines.where("qty > 0").join(items, ["channel", "listing_id"])
+    stored_items = own_version(spark, f"{sold_items}/items")
+    items.write.parquet(stored_items)
+    sold = lines.where("qty > 0").join(spark.read.schema(items.schema).parquet(stored_items), ["channel", "listing_id"])
     facts, ledger = sale_facts_table(f"{sold_items}/facts"), sold_items_ledger(sold_items)
 
     def update(batch: DataFrame, number: int) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from salesmart.session import work_dir
 from salesmart.sources.schemas import SCHEMAS
 from salesmart.sources.tables import SalesSources
@@ -148,3 +150,22 @@ def test_items_are_compared_in_bulk(spark):
     query.awaitTermination()
     assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
     assert [r["row_id"] for r in listings_to_close(spark, f"{root}/sold", listings).collect()] == [1]
+
+
+def test_titles_are_parsed_once_for_all_batches(spark):
+    root = work_dir(spark, "titles-once")
+    for day in (1, 2, 3):
+        arrive(spark, f"{root}/headers", "shop_orders", [header(day, day, day=8)])
+        arrive(spark, f"{root}/lines", "shop_lines", [{"id": day, "channel": "DE", "sale_id": day, "listing_id": 10, "qty": 1}])
+    listings = table(spark, "shop_listings", [{"row_id": 1, "channel": "DE", "listing_id": 10, "title": "Old Bridge 77", "listed_at": at(1)}])
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(title):
+        parsed.add(1)
+        return title
+
+    counted = listings.withColumn("title", F.udf(count, "string").asNondeterministic()("title"))
+    query = start_stock_sync(header_feed(spark, f"{root}/headers"), line_feed(spark, f"{root}/lines"), counted, f"{root}/sold", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2 and parsed.value == 1
+    assert [r["sales"] for r in listings_to_close(spark, f"{root}/sold", listings).collect()] == [3]
