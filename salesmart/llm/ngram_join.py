@@ -37,6 +37,7 @@ BUCKET = 256
 SKETCH = 64
 SKETCH_SHARE = 0.6
 BLOCK = 256
+ROWS_AT_ONCE = 500
 
 _STEPS = np.random.default_rng(11).integers(1, 2**62, SKETCH, dtype=np.int64).astype(U64) * U64(2) + U64(1)
 
@@ -68,14 +69,16 @@ def _paths(shingles: np.ndarray) -> np.ndarray:
 
 
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The set of each text, handed on every few hundred rows, since paths take far more memory as Python lists."""
     for batch in batches:
-        rows = []
-        for doc_id, text_hash, shingles in zip(batch["doc_id"], batch["text_hash"], _shingle_sets(batch["body"].tolist())):
-            if len(shingles):
-                node = int((mix(shingles, 1).sum() ^ U64(len(shingles))).view(np.int64))
-                sketch = (_least(shingles, _STEPS) >> U64(20)).astype(np.uint8)
-                rows.append((doc_id, text_hash, node, _paths(shingles).view(np.int64).tolist(), sketch.tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "node", "paths", "sketch"]).astype({"doc_id": "Int64"})
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            part, rows = batch.iloc[first:first + ROWS_AT_ONCE], []
+            for doc_id, text_hash, shingles in zip(part["doc_id"], part["text_hash"], _shingle_sets(part["body"].tolist())):
+                if len(shingles):
+                    node = int((mix(shingles, 1).sum() ^ U64(len(shingles))).view(np.int64))
+                    sketch = (_least(shingles, _STEPS) >> U64(20)).astype(np.uint8)
+                    rows.append((doc_id, text_hash, node, _paths(shingles).view(np.int64).tolist(), sketch.tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "node", "paths", "sketch"]).astype({"doc_id": "Int64"})
 
 
 def _by_key(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from salesmart.llm import decontamination
 from salesmart.llm.bpe import TreeEncoder, encode_and_decode, read_tokenizer
 from salesmart.llm.decontamination import mark_benchmark_items
 from salesmart.llm.licenses import LicenseIndex, common_templates, mark_licenses
-from salesmart.llm.ngram_join import join_similar
+from salesmart.llm.ngram_join import _nodes, join_similar
 from salesmart.llm.pii import LabelModel, certain_spans, learn_labels, mark_personal_data, mask_personal_data
 from salesmart.llm.quality import fit_quality, score_quality
 from salesmart.llm.substring_dedup import remove_repeated_passages
@@ -215,3 +216,12 @@ def test_quality_model_tells_junk_from_prose_without_seeing_junk_labels(texts):
     odd = score_quality(texts({1: None, 2: ""}), model).collect()
     assert len(odd) == 2 and all(0 <= r["score"] <= 1 for r in odd)
     assert fit_quality(good.limit(0), mixed) is None
+
+
+def test_sets_are_handed_on_in_small_parts():
+    # A task's memory follows the parts it hands on: the paths of a whole batch would be held at once.
+    texts = [f"made up text number {i} for this test".encode() for i in range(1200)]
+    batch = pd.DataFrame({"doc_id": range(1200), "text_hash": range(1200), "body": texts})
+    parts = list(_nodes(iter([batch])))
+    assert max(map(len, parts)) <= 500
+    assert pd.concat(parts)["doc_id"].tolist() == list(range(1200))
