@@ -170,21 +170,18 @@ def _sorted_groups(df: DataFrame, key: str, run: Callable, schema: str) -> DataF
 def _buckets(nodes: DataFrame) -> DataFrame:
     """(bucket, node, sketch): each set in one bucket per run, at the first split that leaves the bucket small."""
     paths = nodes.select("node", "sketch", F.posexplode("paths").alias("run", "path"))
-    left, found = paths, None
+    found, splits = paths, []
     for level in range(DEPTH):
-        step = F.col("path")[level].alias("step")
-        # Counted on the paths alone, so that no level repeats the joins of those before it.
-        large = stored(paths.select(step).groupBy("step").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BUCKET), "large-buckets")
-        here = left.withColumn("step", F.col("path")[level])
-        # Sets in small buckets are done; only the others go on to the next split.
-        small = here.join(large, "step", "left_anti").select(F.col("step").alias("bucket"), "node", "sketch")
-        found = small if found is None else found.unionByName(small)
-        left = here.join(large, "step", "left_semi").drop("step")
+        step = F.col("path")[level]
+        large = stored(paths.groupBy(step.alias(f"step{level}")).agg(F.count(F.lit(1)).alias(f"size{level}")).where(
+            F.col(f"size{level}") > BUCKET), "large-buckets")
+        # Every set passes each split once, so large groups cost no more than others.
+        found = found.join(large, step == F.col(f"step{level}"), "left")
+        splits.append(F.when(F.col(f"size{level}").isNull(), step))
     # What the last split leaves together are near copies; each run deals them out anew.
-    parts = F.ceil(2 * F.col("size") / BUCKET)
-    dealt = left.withColumn("step", F.col("path")[DEPTH - 1]).join(large, "step").select(
-        F.xxhash64("step", F.pmod(F.xxhash64("node", "run"), parts)).alias("bucket"), "node", "sketch")
-    return found.unionByName(dealt)
+    parts = F.ceil(2 * F.col(f"size{DEPTH - 1}") / BUCKET)
+    dealt = F.xxhash64(F.col("path")[DEPTH - 1], F.pmod(F.xxhash64("node", "run"), parts))
+    return found.select(F.coalesce(*splits, dealt).alias("bucket"), "node", "sketch")
 
 
 def _links_in_clusters(body: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from salesmart.llm import decontamination
 from salesmart.llm.bpe import TreeEncoder, encode_and_decode, read_tokenizer
 from salesmart.llm.decontamination import mark_benchmark_items
 from salesmart.llm.licenses import LicenseIndex, common_templates, mark_licenses
-from salesmart.llm.ngram_join import _nodes, join_similar
+from salesmart.llm.ngram_join import BUCKET, DEPTH, _buckets, _nodes, join_similar
 from salesmart.llm.pii import LabelModel, certain_spans, learn_labels, mark_personal_data, mask_personal_data
 from salesmart.llm.quality import fit_quality, score_quality
 from salesmart.llm.substring_dedup import remove_repeated_passages
@@ -225,3 +225,19 @@ def test_sets_are_handed_on_in_small_parts():
     parts = list(_nodes(iter([batch])))
     assert max(map(len, parts)) <= 500
     assert pd.concat(parts)["doc_id"].tolist() == list(range(1200))
+
+
+def test_large_groups_of_sets_pass_each_split_once(spark, capsys):
+    # 600 sets part at the third split, 600 never do, and three are alone from the start.
+    def path(i):
+        return [1, 2, *range(10 * i + 10, 10 * i + 8 + DEPTH)] if i < 600 else [-1] * DEPTH if i < 1200 else [10 * i] * DEPTH
+
+    nodes = spark.createDataFrame([(i, [path(i), path(i)], b"s") for i in range(1203)], "node long, paths array<array<long>>, sketch binary")
+    found = _buckets(nodes)
+    found.explain()
+    assert capsys.readouterr().out.count("Generate ") == 1
+    rows = [(r["node"], r["bucket"]) for r in found.collect()]
+    assert sorted(n for n, _ in rows) == sorted([*range(1203)] * 2)
+    assert all(b == path(n)[2] for n, b in rows if n < 600) and all(b == 10 * n for n, b in rows if n >= 1200)
+    dealt = pd.Series([b for n, b in rows if 600 <= n < 1200]).value_counts()
+    assert dealt.max() <= BUCKET and len(dealt) > 1
