@@ -174,6 +174,25 @@ def _encoder(spec: str) -> TreeEncoder:
     return TreeEncoder(spec)
 
 
+def _encoded(batches: Iterator, spec: str, text: str, kept: list[str]) -> Iterator:
+    """Arrow batches of the `kept` columns with the ids and the decoded text of each row."""
+    import pyarrow as pa
+
+    # A task has one core; more threads would only hold memory of their own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    memory = pa.default_memory_pool()
+    memory.release_unused()
+    encoder = _encoder(spec)
+    for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
+        done = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(c) for c in kept], pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.string())],
+            names=[*kept, "token_ids", "decoded_text"])
+        memory.release_unused()
+    # Spark keeps the Python process for later tasks, which need the memory.
+    encoder.known.clear()
+
+
 def encode_and_decode(docs: DataFrame, spec: str, text: str = "text") -> DataFrame:
     """Add `n_tokens`, `token_ids` and `decoded_text` to every row of `docs`.
 
@@ -186,17 +205,7 @@ def encode_and_decode(docs: DataFrame, spec: str, text: str = "text") -> DataFra
     schema = docs.select(*[F.col(f"`{f.name}`") for f in kept]).schema.add("token_ids", "binary").add("decoded_text", "string")
 
     def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        encoder = _encoder(spec)
-        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
-            done = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
-            columns = [batch.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.string())],
-                names=[*[f.name for f in kept], "token_ids", "decoded_text"])
-        # Spark keeps the Python process for later tasks, which need the memory.
-        encoder.known.clear()
+        return _encoded(batches, spec, text, [f.name for f in kept])
 
     return docs.mapInArrow(run, schema).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

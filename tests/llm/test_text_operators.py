@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
@@ -241,3 +244,19 @@ def test_large_groups_of_sets_pass_each_split_once(spark, capsys):
     assert all(b == path(n)[2] for n, b in rows if n < 600) and all(b == 10 * n for n, b in rows if n >= 1200)
     dealt = pd.Series([b for n, b in rows if 600 <= n < 1200]).value_counts()
     assert dealt.max() <= BUCKET and len(dealt) > 1
+
+
+def test_encoding_starts_no_threads():
+    code = """
+import os
+import pyarrow as pa
+from salesmart.llm.bpe import _encoded, _encoder, read_tokenizer
+spec = read_tokenizer()
+_encoder(spec)
+before = len(os.listdir("/proc/self/task"))
+batch = pa.RecordBatch.from_pydict({"text": [f"word{i} other{i}" for i in range(2000)]})
+assert sum(b.num_rows for b in _encoded(iter([batch]), spec, "text", ["text"])) == 2000
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    done = subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True)
+    assert done.stdout.strip() == "0", done.stderr
