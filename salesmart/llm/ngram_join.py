@@ -15,6 +15,7 @@ found and never listed pair by pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -169,19 +170,20 @@ def _sorted_groups(df: DataFrame, key: str, run: Callable, schema: str) -> DataF
 
 def _buckets(nodes: DataFrame) -> DataFrame:
     """(bucket, node, sketch): each set in one bucket per run, at the first split that leaves the bucket small."""
-    paths = nodes.select("node", "sketch", F.posexplode("paths").alias("run", "path"))
-    found, splits = paths, []
+    together = nodes.select("node", "sketch", F.posexplode("paths").alias("run", "path"))
+    found = []
     for level in range(DEPTH):
         step = F.col("path")[level]
-        large = stored(paths.groupBy(step.alias(f"step{level}")).agg(F.count(F.lit(1)).alias(f"size{level}")).where(
-            F.col(f"size{level}") > BUCKET), "large-buckets")
-        # Every set passes each split once, so large groups cost no more than others.
-        found = found.join(large, step == F.col(f"step{level}"), "left")
-        splits.append(F.when(F.col(f"size{level}").isNull(), step))
+        large = stored(together.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("size")).where(
+            F.col("size") > BUCKET), "large-buckets")
+        found.append(together.join(large, step == F.col("step"), "left_anti").select(step.alias("bucket"), "node", "sketch"))
+        # Only sets in large buckets go on to the next split, so the others cost one look-up.
+        together = stored(together.join(large, step == F.col("step")).select(
+            "node", "sketch", "run", "path", large["size"]), "sets-in-large-buckets")
     # What the last split leaves together are near copies; each run deals them out anew.
-    parts = F.ceil(2 * F.col(f"size{DEPTH - 1}") / BUCKET)
+    parts = F.ceil(2 * F.col("size") / BUCKET)
     dealt = F.xxhash64(F.col("path")[DEPTH - 1], F.pmod(F.xxhash64("node", "run"), parts))
-    return found.select(F.coalesce(*splits, dealt).alias("bucket"), "node", "sketch")
+    return reduce(DataFrame.unionByName, found, together.select(dealt.alias("bucket"), "node", "sketch"))
 
 
 def _links_in_clusters(body: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -246,6 +246,26 @@ def test_large_groups_of_sets_pass_each_split_once(spark, capsys):
     assert dealt.max() <= BUCKET and len(dealt) > 1
 
 
+def test_sets_in_small_buckets_take_no_part_in_later_splits(spark):
+    # 300 sets stay together at every split; 900 are alone from the first one on.
+    nodes = spark.createDataFrame(
+        [(i, [[-1] * DEPTH if i < 300 else [i] * DEPTH], b"s") for i in range(1200)], "node long, paths array<array<long>>, sketch binary")
+    found = _buckets(nodes)
+    assert sorted(r["node"] for r in found.collect()) == [*range(1200)]
+    joined, plans = 0, [found._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind.endswith("JoinExec"):
+            joined += plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    assert joined == 900
+
+
 def test_encoding_starts_no_threads():
     code = """
 import os
