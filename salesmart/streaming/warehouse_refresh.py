warehouse_stream_refresh: merge the valid headers of a batch once

Symptom: Each header batch merged the stored headers of the days it touches several times: for the orders, for their lines, for the frequent addresses and for the buyers' names.
Evidence: On the profiler's small tables (the small input), the four rebuilds took 91 stages, read 899,589 rows, shuffled 663,733 rows (28.3 MB) and used 24.4 CPU seconds. Each branch scanned and shuffled the same header folders.
Fix: The valid headers of the touched days are merged once per batch and checkpointed, and all branches read the stored rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3870 -> 2648 s, shuffle 13.72 -> 11.51 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 908 -> 327 MB; at 6 GB of input CPU 14266 -> 9561 s, shuffle 83.02 -> 71.40 GB, spill 1.27 -> 0.00 GB, read 55.11 -> 47.57 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 1445 -> 1141 MB; with hot keys, at 1 GB of input CPU 3462 -> 2802 s, shuffle 12.32 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 7.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 839 -> 377 MB.

@@ -85,12 +85,16 @@ def _with_slice(rows: DataFrame, channel: Column) -> DataFrame:
 
 
 def valid_headers(spark: SparkSession, paths: RefreshPaths, slices: DataFrame, periods: list[str]) -> DataFrame:
-    """The headers that count in some slices; only the folders of their `periods` are read."""
+    """The headers that count in some slices; only the folders of their `periods` are read.
+
+    They are merged once and stored, since a rebuild needs them for the orders, their lines and their buyers.
+    """
     found = header_ledger(paths).read(spark, periods)
     columns = [f for f in SHOP_ORDERS.fields if f.name in W.PRICED_HEADER_COLUMNS]
     if found is None:
         return spark.createDataFrame([], StructType(columns))
-    return found.join(slices, SLICE, "left_semi").withColumnRenamed("header_id", "id").select(*[f.name for f in columns])
+    return found.join(slices, SLICE, "left_semi").withColumnRenamed("header_id", "id").select(
+        *[f.name for f in columns]).checkpoint(eager=True)
 
 
 def _landed_dc(spark: SparkSession, paths: RefreshPaths) -> DataFrame:

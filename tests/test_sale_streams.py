@@ -141,6 +141,24 @@ def test_a_late_name_renames_a_customer_without_computing_the_orders_again(spark
     assert {(channel, total) for channel, _, total in orders()} == {("DE", Decimal("5.50"))} and "Amy" in next(iter(orders()))[1]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_rebuild_merges_its_headers_once(spark):
+    paths = refresh.RefreshPaths(work_dir(spark, "merged-once"))
+    changes = [("DE", "2021-W09A", "2021-W0", "DE", sale, id_, 1, at(2), Decimal("5.50"), None, "EUR", change)
+               for sale, id_, change in ((1, 5, 1), (1, 5, -1), (1, 3, 1), (None, 9, 1))]
+    ledger = refresh.header_ledger(paths)
+    ledger.append(spark.createDataFrame(changes, "sales_channel string, shipping_day string, period string, channel string, sale_id long, header_id long,"
+                                        "shipping_address_id long, sold_at timestamp_ntz, total decimal(14,2), postage decimal(14,2), currency string, change int"), 0)
+    slices = spark.createDataFrame([("DE", "2021-W09A")], "sales_channel string, shipping_day string")
+    headers = refresh.valid_headers(spark, paths, slices, ["2021-W0"])
+    assert {(r["sale_id"], r["id"]) for r in headers.collect()} == {(1, 3), (None, 9)}
+    # Whoever uses them reads the stored rows and doesn't merge the ledger again.
+    assert "FileScan" not in plan_of(headers) and "Aggregate" not in plan_of(headers)
+
+
 def test_items_are_compared_in_bulk(spark):
     root = work_dir(spark, "items-in-bulk")
     arrive(spark, f"{root}/headers", "shop_orders", [header(5, 1, day=8)])
