warehouse_stream_refresh: merge names before matching them

Symptom: To name the buyers of a batch, all addresses and all line-channel rows so far were shuffled and sorted, matched with the buyers, and then shuffled again to merge the names of each buyer.
Evidence: On the profiler's small tables (the small input), the name lookups of the four line batches took 22 stages, shuffled 589,850 rows (17.7 MB) and used 12.3 CPU seconds.
Fix: Names are merged per buyer first, partly before the shuffle, and then matched with the buyers of the batch in the same partitions. Spark still matches first where the buyers are few enough to broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3870 -> 2648 s, shuffle 13.72 -> 11.51 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 908 -> 327 MB; at 6 GB of input CPU 14266 -> 9561 s, shuffle 83.02 -> 71.40 GB, spill 1.27 -> 0.00 GB, read 55.11 -> 47.57 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 1445 -> 1141 MB; with hot keys, at 1 GB of input CPU 3462 -> 2802 s, shuffle 12.32 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 7.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 839 -> 377 MB.

@@ -127,11 +127,13 @@ def current_warehouse(spark: SparkSession, paths: RefreshPaths) -> DataFrame:
     return stored.select(*W.WAREHOUSE_COLUMNS)
 
 
-def _customers_of(static: SalesSources, dc: DataFrame, keys: DataFrame) -> DataFrame:
-    """The customer dimension of some `keys` only: a display name depends on no other key's rows."""
+def customer_names(static: SalesSources, dc: DataFrame, keys: DataFrame) -> DataFrame:
+    """The display names of some `keys`.
+
+    The rows of a key are merged before the join with `keys`, so the join shuffles no single addresses and lines.
+    """
     keys = keys.where(F.col("standard_name").isNotNull()).distinct()
-    return customer_dimension(static.addresses.join(keys, "standard_name", "left_semi"),
-                              dc.select(*DC_LINES.names).join(keys, "standard_name", "left_semi")).checkpoint(eager=True)
+    return customer_dimension(static.addresses, dc).join(keys, "standard_name", "left_semi").select("standard_name", "name")
 
 
 def _touched_slices(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -180,7 +182,7 @@ def rebuild_header_slices(spark: SparkSession, paths: RefreshPaths, static: Sale
     )
     address_keys = static.addresses.select(F.col("address_id").alias("shipping_address_id"), "standard_name")
     keys = orders.select("shipping_address_id").join(address_keys, "shipping_address_id").select("standard_name")
-    customers = _customers_of(static, _landed_dc(spark, paths), keys)
+    customers = customer_names(static, _landed_dc(spark, paths), keys).checkpoint(eager=True)
     fresh = W.real_orders(W.original_orders(src, tags=[r.tag for r in W.HEADER_CHANNELS]), customers).join(slices, SLICE, "left_semi")
     _replace_slices(spark, paths, fresh, affected, affected.limit(0), customers, buckets)
 
@@ -195,7 +197,8 @@ def rebuild_dc_slices(spark: SparkSession, paths: RefreshPaths, static: SalesSou
     dc = _landed_dc(spark, paths)
     lines = _with_slice(dc.where(F.col(PERIOD).isin(_periods(own))), F.lit(W.LINE_CHANNEL)).join(
         F.broadcast(own), SLICE, "left_semi").select(*DC_LINES.names)
-    customers = _customers_of(static, dc, lines.select("standard_name").unionByName(batch.select("standard_name")))
+    buyers = lines.select("standard_name").unionByName(batch.select("standard_name"))
+    customers = customer_names(static, dc, buyers).checkpoint(eager=True)
     stored = stored_warehouse(spark, paths)
     renamed = own.limit(0) if stored is None else _touched_slices(spark, stored.join(customers, "standard_name").where(
         ~F.col("customer").eqNullSafe(F.col("name"))))

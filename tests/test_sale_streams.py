@@ -159,6 +159,22 @@ def test_a_rebuild_merges_its_headers_once(spark):
     assert "FileScan" not in plan_of(headers) and "Aggregate" not in plan_of(headers)
 
 
+def test_names_are_merged_before_they_are_matched(spark):
+    address = lambda id_, name, key: {"address_id": id_, "channel": "DE", "name": name, "standard_name": key}
+    addresses = table(spark, "shop_addresses", [address(1, "Zoe", "k"), address(2, "Zoe", "k"), address(3, None, "n"), address(4, "Max", None), address(5, "Ida", "other")])
+    dc = table(spark, "dc_lines", [{"line_id": i, "sold_at": at(2), "price": Decimal("1.00"), "buyer_firstname": "Amy", "standard_name": key} for i, key in ((1, "k"), (1, "k"), (2, None))])
+    keys = spark.createDataFrame([("k",), ("k",), ("n",), (None,), ("unknown",)], "standard_name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        names = refresh.customer_names(SalesSources(None, None, addresses, dc, None), dc, keys)
+        # One shuffle for the merged names and one for the keys, none for the single addresses and lines.
+        assert plan_of(names).count("Exchange hashpartitioning") == 2
+        assert sorted((r["standard_name"], r["name"]) for r in names.collect()) == [("k", "Amy"), ("n", "")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_items_are_compared_in_bulk(spark):
     root = work_dir(spark, "items-in-bulk")
     arrive(spark, f"{root}/headers", "shop_orders", [header(5, 1, day=8)])
