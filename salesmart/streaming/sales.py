@@ -37,7 +37,7 @@ def _with_earlier(table: LatestRows, batch: DataFrame, number: int) -> DataFrame
     fresh = rows.withColumn("known", F.lit(False))
     if earlier is None:
         return fresh
-    sales = rows.select(*SALE).distinct()
+    sales = rows.select(*SALE)  # a semi join keeps a row once, however often its sale comes here
     same = [earlier[c].eqNullSafe(sales[c]) for c in SALE]
     return fresh.unionByName(earlier.join(sales, same, "left_semi").withColumn("known", F.lit(True)))
 

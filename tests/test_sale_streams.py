@@ -14,7 +14,7 @@ from salesmart.streaming import warehouse_refresh as refresh
 from salesmart.streaming.dc_lines import dc_feed
 from salesmart.streaming.headers import daily_sales, header_feed, start_daily_sales
 from salesmart.streaming.ledger import Ledger
-from salesmart.streaming.sales import first_headers_table, header_changes
+from salesmart.streaming.sales import first_headers_table, header_changes, item_sale_changes, sale_facts_table
 from salesmart.streaming.stock_sync import line_feed, listings_to_close, start_stock_sync
 
 
@@ -185,6 +185,23 @@ def test_a_stored_line_batch_is_read_alone_and_by_column(spark):
     assert "ReadSchema: struct<standard_name:string>" in plan_of(keys[1])
 
 
+def test_sales_of_a_batch_are_shuffled_once_to_find_earlier_rows(spark):
+    facts = sale_facts_table(work_dir(spark, "facts"))
+    fact = lambda *rows: spark.createDataFrame(rows, "channel string, sale_id long, id long, sold_at timestamp_ntz, item string")
+    assert item_sale_changes(fact(("DE", 1, 5, at(2), None), ("DE", None, 6, at(3), None), ("DE", 2, 7, at(4), None)), facts, 0).collect() == []
+    items = [("DE", sale, None, None, item) for sale in (1, None) for item in ("a", "b", "b")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = item_sale_changes(fact(*items), facts, 1)
+        # The batch's sales, the earlier rows, and both together by sale.
+        assert plan_of(changes).count("Exchange hashpartitioning") == 3
+        found = {(r["sale_id"], r["item"], r["sold_at"].day, r["change"]) for r in changes.collect()}
+        assert found == {(1, "a", 2, 1), (1, "b", 2, 1), (None, "a", 3, 1), (None, "b", 3, 1)} and changes.count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_items_are_compared_in_bulk(spark):
     root = work_dir(spark, "items-in-bulk")
     arrive(spark, f"{root}/headers", "shop_orders", [header(5, 1, day=8)])
